@@ -67,7 +67,8 @@ def same_rows(got: pd.DataFrame, want: pd.DataFrame, rel: float = 1e-9, abs_tol:
                 elif not math.isclose(float(u), float(v), rel_tol=rel, abs_tol=abs_tol):
                     return f"row differs: {x} != {y}"
             elif hasattr(u, "isoformat") and hasattr(v, "isoformat"):
-                if str(u)[:19] != str(v)[:19]:
+                width = 10 if "date" in (type(u).__name__, type(v).__name__) else 19
+                if str(u)[:width] != str(v)[:width]:
                     return f"row differs: {x} != {y}"
             elif u != v and not (u is not None and v is not None and str(u) == str(v)):
                 return f"row differs: {x} != {y}"

@@ -42,38 +42,45 @@ FEATURES = [
 def churn_features(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per labelled customer with history features up to their cutoff date.
 
-    Customers with no lines before the cutoff get neutral values (no activity,
-    recency and tenure of -1) so that they still receive a score.
+    Lines are first reduced to one row per (customer, invoice, day), so the
+    join with the labels never carries a heavy account's individual lines.
+    Customers with no lines before the cutoff get neutral values (no
+    activity, recency and tenure of -1) so that they still receive a score.
     """
-    known = lines.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "invoice", "invoice_date", "quantity", line_amount("quantity", "price").alias("amount"),
-        is_cancelled("invoice", null_as=False).alias("returned"),
+    known = lines.where(F.col("customer_id").isNotNull())
+    per_invoice = known.groupBy("customer_id", "invoice", F.to_date("invoice_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").alias("n_units"),
+        F.sum(line_amount("quantity", "price")).alias("amount"),
+        F.count_if(is_cancelled("invoice", null_as=False)).alias("n_returned"),
     )
-    cut = labels.select("customer_id", "cutoff_date")
-    history = known.join(cut, "customer_id").where(F.col("invoice_date") < F.col("cutoff_date"))
-    day = F.to_date("invoice_date")
-    recent = F.datediff("cutoff_date", day) <= 90
+    history = per_invoice.join(labels.select("customer_id", "cutoff_date"), "customer_id").where(
+        F.col("day") < F.col("cutoff_date")
+    )
+    recent = F.datediff("cutoff_date", "day") <= 90
     per = history.groupBy("customer_id", "cutoff_date").agg(
-        F.datediff(F.first("cutoff_date"), F.max(day)).alias("recency_days"),
-        F.datediff(F.first("cutoff_date"), F.min(day)).alias("tenure_days"),
+        F.max("day").alias("_last"),
+        F.min("day").alias("_first"),
         F.count_distinct("invoice").alias("invoices"),
-        F.count_distinct(day).alias("purchase_days"),
-        F.count_distinct(F.trunc(day, "month")).alias("active_months"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
+        F.count_distinct("day").alias("purchase_days"),
+        F.count_distinct(F.trunc("day", "month")).alias("active_months"),
+        F.sum("n_lines").alias("lines"),
+        F.sum("n_units").alias("units"),
         F.sum("amount").cast("double").alias("spend"),
-        F.count_if("returned").alias("return_lines"),
+        F.sum("n_returned").alias("return_lines"),
         F.count_distinct(F.when(recent, F.col("invoice"))).alias("recent_invoices_90"),
         F.sum(F.when(recent, F.col("amount"))).cast("double").alias("recent_spend_90"),
-    ).drop("cutoff_date")
+    )
     per = per.select(
         "*",
+        F.datediff("cutoff_date", "_last").alias("recency_days"),
+        F.datediff("cutoff_date", "_first").alias("tenure_days"),
         (F.col("spend") / F.col("invoices")).alias("spend_per_invoice"),
         (F.col("return_lines") / F.col("lines")).alias("return_share"),
-        ((F.col("tenure_days") - F.col("recency_days")) / F.greatest(F.col("purchase_days") - 1, F.lit(1))).alias(
+        (F.datediff("_last", "_first") / F.greatest(F.col("purchase_days") - 1, F.lit(1))).alias(
             "days_between_purchases"
         ),
-    )
+    ).drop("cutoff_date", "_last", "_first")
     out = labels.select("customer_id", "churned").join(per, "customer_id", "left")
     fills = {c: 0.0 for c in FEATURES}
     fills.update({"recency_days": -1.0, "tenure_days": -1.0})
@@ -92,7 +99,7 @@ def fit_churn_model(features: DataFrame, seed: int = 7) -> PipelineModel:
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=3, stepSize=0.1, seed=seed),
+            GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.15, seed=seed),
         ]
     )
     return pipeline.fit(train)

@@ -56,8 +56,8 @@ def rfm_metrics_of(customers: DataFrame, as_of: date | Column | None = None) ->
     """Per customer: recency, frequency and monetary (exact decimal).
 
     Without ``as_of`` the anchor is the latest invoice time among the given
-    lines; it is the maximum of the per-customer maxima, a one-row aggregate
-    joined to every customer.
+    lines: a global maximum (partial maxima per task, one row shuffled) joined
+    to every customer as a one-row broadcast.
     """
     per = customers.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"),
@@ -65,7 +65,7 @@ def rfm_metrics_of(customers: DataFrame, as_of: date | Column | None = None) ->
         F.round(F.sum(F.col("total_amount").cast("decimal(29,2)")), 2).alias("monetary"),
     )
     if as_of is None:
-        anchor = per.agg(F.to_date(F.max("_last")).alias("_anchor"))
+        anchor = customers.agg(F.to_date(F.max("invoice_date")).alias("_anchor"))
         per = per.crossJoin(F.broadcast(anchor))
     else:
         per = per.withColumn("_anchor", F.to_date(as_of if isinstance(as_of, Column) else F.lit(as_of)))
@@ -82,6 +82,7 @@ def rfm_scores_of(metrics: DataFrame, partition_by: Sequence[str] = (), **kwargs
 
     ``metrics`` should be a stored table: the ranking evaluates it several times.
     """
+    kwargs.setdefault("total_rows", metrics.count())
     scored = with_tiles(metrics, [("frequency", False), ("customer_id", True)], 5, "_f", partition_by, **kwargs)
     scored = with_tiles(scored, [("monetary", False), ("customer_id", True)], 5, "_m", partition_by, **kwargs)
     scored = with_tiles(scored, [("recency", True), ("customer_id", True)], 5, "_r", partition_by, **kwargs)

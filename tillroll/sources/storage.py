@@ -57,12 +57,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{ROOT_FOLDER}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back.
 
     Used where a plan would otherwise be evaluated several times (sampling,
     counting, then the final query): the read-back has no lineage to recompute
-    if an executor is lost, and it carries exact size statistics.
+    if an executor is lost, and it carries exact size statistics.  With
+    ``replace`` an earlier copy at ``path`` is overwritten; ``df`` must not
+    read that path.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

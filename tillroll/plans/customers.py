@@ -192,9 +192,14 @@ def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     return _customer_rfm(spark, root, run_dir(spark, "customer_rfm"))
 
 
+def customer_value_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The customer value rows for reports built on them; only the metrics are stored."""
+    return customer_rfm_of(rfm_scores_of(_metrics(spark, root, run_dir(spark, job))))
+
+
 def rfm_score_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Customers per score value of R, F and M."""
-    rfm = customer_rfm(spark, root)
+    rfm = customer_value_rows(spark, root, "rfm_score_distribution")
     long = rfm.select(
         F.explode(
             F.array(
@@ -213,7 +218,7 @@ def segment_counts_of(rfm: DataFrame) -> DataFrame:
 
 def segment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Customers per segment."""
-    return segment_counts_of(customer_rfm(spark, root))
+    return segment_counts_of(customer_value_rows(spark, root, "segment_counts"))
 
 
 def segment_share(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +226,7 @@ def segment_share(spark: SparkSession, root: str) -> DataFrame:
 
     The total comes from a one-row aggregate over the few segment rows.
     """
-    counts = segment_counts_of(customer_rfm(spark, root))
+    counts = segment_counts_of(customer_value_rows(spark, root, "segment_share"))
     total = counts.agg(F.sum("customers").alias("_all"))
     share = F.round(
         F.col("customers").cast("decimal(20,0)") * 100 / F.col("_all").cast("decimal(20,0)"), 1
@@ -233,19 +238,20 @@ def segment_share(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest monetary value, ties by customer id."""
-    rfm = customer_rfm(spark, root)
+    rfm = customer_value_rows(spark, root, "top_customers")
     top = top_n(rfm, [F.desc("monetary"), F.asc("customer_id")], n)
     return top.select("rank_no", "customer_id", "monetary", "frequency", "recency", "segment")
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Customer-to-segment table with frequency and monetary value."""
-    return customer_rfm(spark, root).select("customer_id", "segment", "frequency", "monetary")
+    rfm = customer_value_rows(spark, root, "customer_segments")
+    return rfm.select("customer_id", "segment", "frequency", "monetary")
 
 
 def customer_kpis(spark: SparkSession, root: str, vip: str = VIP_SEGMENT) -> DataFrame:
     """Customers, VIP customers and mean spend and frequency."""
-    rfm = customer_rfm(spark, root)
+    rfm = customer_value_rows(spark, root, "customer_kpis")
     return rfm.agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("segment") == vip).alias("vip_customers"),
@@ -257,7 +263,7 @@ def customer_kpis(spark: SparkSession, root: str, vip: str = VIP_SEGMENT) -> Dat
 def export_rfm_csv(spark: SparkSession, root: str) -> DataFrame:
     """The whole customer value table as one CSV file ordered by customer id."""
     out = run_dir(spark, "export_rfm_csv")
-    rfm = _customer_rfm(spark, root, out)
+    rfm = customer_rfm_of(rfm_scores_of(_metrics(spark, root, out)))
     path = export_csv(rfm, f"{out}/customer_rfm_csv", ["customer_id"])
     return read_report(spark, path, rfm.schema)
 
@@ -270,8 +276,8 @@ def country_segment_counts(spark: SparkSession, root: str) -> DataFrame:
     customer with very many lines is reduced before the choice.
     """
     out = run_dir(spark, "country_segment_counts")
-    rfm = _customer_rfm(spark, root, out)
-    lines = read_table(spark, f"{out}/customer_clean")
+    rfm = customer_rfm_of(rfm_scores_of(_metrics(spark, root, out)))
+    lines = customer_lines(read_named(spark, root, "retail_lines"))
     per = lines.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("n"))
     home = per.groupBy("customer_id").agg(
         F.min_by("country", F.struct(-F.col("n"), F.col("country"))).alias("country")

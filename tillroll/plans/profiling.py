@@ -13,7 +13,7 @@ from tillroll.functions import is_cancelled, line_amount
 from tillroll.operators.histogram import histogram
 from tillroll.operators.ranking import top_n
 from tillroll.plans.cleaning import LINE_COLUMNS, customer_lines
-from tillroll.plans.customers import customer_rfm
+from tillroll.plans.customers import CUSTOMER_RFM_SQL, customer_value_rows
 from tillroll.sources.tables import read_named
 
 
@@ -156,7 +156,7 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_histograms(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     """Thirty equal-width bins of recency, frequency and monetary over customers."""
-    rfm = customer_rfm(spark, root)
+    rfm = customer_value_rows(spark, root, "rfm_histograms")
     return histogram(rfm, {"recency": "recency", "frequency": "frequency", "monetary": "monetary"}, bins)
 
 
@@ -238,3 +238,26 @@ SELECT source_file, count(*) AS lines,
        min(invoice_date) AS oldest_invoice_date, max(ingested_at) AS ingested_at
 FROM retail_lines GROUP BY 1
 """
+
+
+def _histogram_sql(source: str, measures: list[str], bins: int = 30) -> str:
+    values = " UNION ALL ".join(f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS x FROM r" for m in measures)
+    return f"""
+WITH r AS ({source}),
+m AS ({values}),
+s AS (SELECT measure, min(x) AS lo, max(x) AS hi FROM m WHERE x IS NOT NULL GROUP BY 1),
+w AS (SELECT measure, lo, hi,
+             CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS start,
+             CASE WHEN hi = lo THEN 1.0 / {bins} ELSE (hi - lo) / {bins} END AS width FROM s),
+b AS (SELECT m.measure,
+             CASE WHEN hi = lo THEN {bins // 2} ELSE least(floor((x - lo) * {bins} / (hi - lo)), {bins - 1}) END AS bin
+      FROM m JOIN s USING (measure) WHERE x IS NOT NULL),
+c AS (SELECT measure, bin, count(*) AS n FROM b GROUP BY 1, 2),
+g AS (SELECT measure, start, width, range AS bin FROM w, range(0, {bins}))
+SELECT g.measure, CAST(g.bin AS INTEGER) AS bin, start + g.bin * width AS bin_start,
+       start + g.bin * width + width AS bin_end, coalesce(n, 0) AS customers
+FROM g LEFT JOIN c ON g.measure = c.measure AND g.bin = c.bin
+"""
+
+
+RFM_HISTOGRAMS_SQL = _histogram_sql(CUSTOMER_RFM_SQL, ["recency", "frequency", "monetary"])

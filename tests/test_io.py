@@ -60,3 +60,9 @@ def test_replace_schema_when_allowed(spark, scratch_dir):
     write_table(spark.range(2).select(F.col("id").cast("string").alias("m")), path)
     assert read_table(spark, path).columns == ["m"]
     assert len(glob.glob(os.path.join(path, "*.parquet"))) >= 1
+
+
+def test_report_keeps_spaces(spark, scratch_dir):
+    df = spark.createDataFrame([(1, " padded ")], "n int, text string")
+    path = export_csv(df, os.path.join(scratch_dir, "spaces"), ["n"])
+    assert read_report(spark, path, df.schema).first().text == " padded "

@@ -76,7 +76,3 @@ def fill_blank(c: str | Column, default: str = UNKNOWN_PRODUCT) -> Column:
 def is_product_code(cleaned_code: str | Column, excluded=NON_PRODUCT_CODES) -> Column:
     """False for NULL, empty and fee codes (exact match on the cleaned code); never NULL."""
     return F.coalesce(~col(cleaned_code).isin("", *excluded), F.lit(False))
-
-
-def year_month(ts: str | Column = "invoice_date") -> list[Column]:
-    return [F.year(col(ts)).alias("year"), F.month(col(ts)).alias("month")]

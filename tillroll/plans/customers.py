@@ -39,19 +39,6 @@ SEGMENT_RULES: tuple[tuple[str, dict[str, tuple[int, ...]]], ...] = (
 DEFAULT_SEGMENT = "Others"
 VIP_SEGMENT = "Champions"
 
-RFM_COLUMNS = [
-    "customer_id",
-    "recency",
-    "frequency",
-    "monetary",
-    "f_score",
-    "m_score",
-    "r_score",
-    "rfm_score",
-    "segment",
-]
-
-
 def rfm_metrics_of(customers: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """Per customer: recency, frequency and monetary (exact decimal).
 

@@ -18,28 +18,6 @@ from tillroll.sources.storage import materialize, run_dir
 from tillroll.sources.tables import read_named, read_table, write_table
 
 PRODUCT_KEY = ["stock_code", "description"]
-TOP_PRODUCT_COLUMNS = [
-    "stock_code",
-    "description",
-    "total_quantity_sold",
-    "total_revenue",
-    "total_invoices",
-    "revenue_rank",
-    "quantity_rank",
-]
-RATE_COLUMNS = [
-    "stock_code",
-    "description",
-    "sold_quantity",
-    "cancelled_quantity",
-    "successful_invoices",
-    "cancelled_invoices",
-    "total_quantity_related",
-    "cancellation_rate",
-    "cancellation_rate_percent",
-]
-
-
 def product_totals(products: DataFrame) -> DataFrame:
     """Units, revenue (exact decimal, cents) and distinct invoices of successful sales per product."""
     return (
@@ -175,11 +153,6 @@ def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
     return read_report(spark, path, rows.schema)
 
 
-def export_products_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Both product reports; returns the ranked-product report."""
-    return top_products_report(spark, root)
-
-
 def top10_products_revenue(spark: SparkSession, root: str) -> DataFrame:
     totals = product_totals(_lines(spark, root))
     order = [F.desc("total_revenue"), F.desc("total_quantity_sold"), F.asc("stock_code"), F.asc("description")]

@@ -66,3 +66,15 @@ def test_no_single_partition_window_when_bucketed(skewed):
     got = with_tiles(skewed, [("value", False), ("id", True)], 5, "t", rows_per_bucket=50)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_scores_do_not_depend_on_partitioning(spark, sf0001):
+    from tillroll.plans.cleaning import customer_lines
+    from tillroll.plans.customers import rfm_metrics_of, rfm_scores_of
+
+    metrics = rfm_metrics_of(customer_lines(spark.read.parquet(f"{sf0001}/retail_lines.parquet"))).cache()
+    cols = ["customer_id", "f_score", "m_score", "r_score"]
+    one = rfm_scores_of(metrics.coalesce(1)).select(*cols)
+    many = rfm_scores_of(metrics.repartition(7), rows_per_bucket=13).select(*cols)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    metrics.unpersist()

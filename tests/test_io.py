@@ -36,6 +36,7 @@ def test_report_replaces_earlier_content(spark, scratch_dir):
 
 def test_latin1_csv_with_embedded_quotes(spark, scratch_dir):
     path = os.path.join(scratch_dir, "latin1.csv")
+    # Two made-up delivery lines: a quoted field with a doubled quote and a comma, and an accent.
     with open(path, "w", encoding="ISO-8859-1") as fh:
         fh.write('Invoice,Description,Price\n1005,"FRAME 7"" SINGLE, RED",0.001\nC1009,CAFÉ BUNTING,2.95\n')
     rows = read_csv(spark, path).collect()

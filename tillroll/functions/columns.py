@@ -22,6 +22,7 @@ UNKNOWN_PRODUCT = "Unknown Product"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -42,6 +43,7 @@ def line_amount(
 
 
 def as_double(c: str | Column) -> Column:
+    """The value as a double, for output."""
     return col(c).cast("double")
 
 

@@ -68,13 +68,11 @@ def approx_heavy_hitter_products(
     coded = lines.select(clean_code("stock_code").alias("stock_code")).where(
         F.col("stock_code").isNotNull() & (F.col("stock_code") != F.lit(""))
     )
-    total = coded.agg(F.count(F.lit(1)).alias("n"))
     estimates = heavy_hitters(coded, "stock_code", capacity)
-    joined = estimates.crossJoin(F.broadcast(total))
-    slack = F.col("n") / F.lit(capacity + 1)
-    kept = joined.where(F.col("estimate") >= F.col("n") * F.lit(min_share) - slack)
+    slack = F.col("rows") / F.lit(capacity + 1)
+    kept = estimates.where(F.col("estimate") >= F.col("rows") * F.lit(min_share) - slack)
     return kept.select(
         F.col("value").alias("stock_code"),
         F.col("estimate").alias("approx_lines"),
-        (F.col("estimate") / F.col("n")).alias("share"),
+        (F.col("estimate") / F.col("rows")).alias("share"),
     )

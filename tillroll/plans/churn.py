@@ -90,6 +90,7 @@ def churn_features(lines: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def is_held_out(customer_id: str = "customer_id") -> F.Column:
+    """True for customers kept out of training (id divisible by 5)."""
     return F.col(customer_id) % HOLDOUT_MODULUS == 0
 
 
@@ -106,6 +107,7 @@ def fit_churn_model(features: DataFrame, seed: int = 7) -> PipelineModel:
 
 
 def score_customers(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Churn probability (probability of label 1) for every customer in ``features``."""
     scored = model.transform(features)
     return scored.select(
         "customer_id",

@@ -99,6 +99,7 @@ def sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def silver_sales_table(lines: DataFrame) -> DataFrame:
+    """The published sales view: one row per line, money as double."""
     s = sales_lines(lines)
     return s.select(
         "invoice",
@@ -132,6 +133,7 @@ def customer_lines(lines: DataFrame, keep_returns: bool = False) -> DataFrame:
 
 
 def silver_customer_table(lines: DataFrame) -> DataFrame:
+    """The published customer view: paid purchase lines of known customers, money as double."""
     c = customer_lines(lines)
     return c.select(
         "invoice",

@@ -97,6 +97,7 @@ def segment_of(rules=SEGMENT_RULES, default: str = DEFAULT_SEGMENT) -> Column:
 
 
 def customer_rfm_of(scored: DataFrame) -> DataFrame:
+    """Scored metrics plus the segment, in the published column order, money as double."""
     out = scored.withColumn("segment", segment_of())
     return out.select(
         "customer_id",
@@ -200,6 +201,7 @@ def rfm_score_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_counts_of(rfm: DataFrame) -> DataFrame:
+    """Customers per segment of a customer value table."""
     return rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
 
 

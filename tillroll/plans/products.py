@@ -154,6 +154,7 @@ def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top10_products_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the highest revenue; ties by units, then code and description."""
     totals = product_totals(_lines(spark, root))
     order = [F.desc("total_revenue"), F.desc("total_quantity_sold"), F.asc("stock_code"), F.asc("description")]
     top = top_n(totals, order, 10)
@@ -168,6 +169,7 @@ def top10_products_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top10_products_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the most units sold; ties by revenue, then code and description."""
     totals = product_totals(_lines(spark, root))
     order = [F.desc("total_quantity_sold"), F.desc("total_revenue"), F.asc("stock_code"), F.asc("description")]
     top = top_n(totals, order, 10)
@@ -182,6 +184,7 @@ def top10_products_quantity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top10_products_returned(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten rows of the cancellation report."""
     rows = cancellation_report_rows(cancellation_rates(_lines(spark, root)))
     top = top_n(rows, report_order(), 10)
     return top.select(

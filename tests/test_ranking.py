@@ -78,3 +78,22 @@ def test_scores_do_not_depend_on_partitioning(spark, sf0001):
     many = rfm_scores_of(metrics.repartition(7), rows_per_bucket=13).select(*cols)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
     metrics.unpersist()
+
+
+def test_tiles_match_ntile_on_generated_inputs(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=12, deadline=None)
+    @given(
+        values=st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=120),
+        rows_per_bucket=st.integers(min_value=1, max_value=150),
+        tiles=st.integers(min_value=1, max_value=7),
+    )
+    def check(values, rows_per_bucket, tiles):
+        df = spark.createDataFrame(list(enumerate(values)), "id long, v long")
+        got = with_tiles(df, [("v", False), ("id", True)], tiles, "t", rows_per_bucket=rows_per_bucket)
+        want = df.withColumn("w", F.ntile(tiles).over(Window.orderBy(F.desc("v"), "id")))
+        assert got.join(want, "id").where(F.col("t") != F.col("w")).count() == 0
+
+    check()

@@ -67,3 +67,20 @@ def test_report_keeps_spaces(spark, scratch_dir):
     df = spark.createDataFrame([(1, " padded ")], "n int, text string")
     path = export_csv(df, os.path.join(scratch_dir, "spaces"), ["n"])
     assert read_report(spark, path, df.schema).first().text == " padded "
+
+
+def test_csv_check_counts_rows_and_rejects_broken_lines(spark, scratch_dir):
+    from tillroll.sources.csv import check_csv
+
+    good = os.path.join(scratch_dir, "good.csv")
+    with open(good, "w", encoding="ISO-8859-1") as fh:
+        fh.write('Invoice,Customer ID\n1001,1.0\n"C1002",\n')
+    assert check_csv(spark, good) == (2, ["Invoice", "Customer ID"])
+    # A made-up broken delivery: one line carries a third field.
+    broken = os.path.join(scratch_dir, "broken.csv")
+    with open(broken, "w", encoding="ISO-8859-1") as fh:
+        fh.write("Invoice,Customer ID\n1001,1.0\n1002,2.0,extra\n")
+    with pytest.raises(Exception):
+        check_csv(spark, broken)
+    with pytest.raises(Exception):
+        check_csv(spark, os.path.join(scratch_dir, "missing.csv"))

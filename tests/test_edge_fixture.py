@@ -102,3 +102,15 @@ def test_segment_rules_cover_all_score_triples(spark):
         "Big Spenders": 15,
         "Others": 60,
     }
+
+
+def test_floating_point_money_is_close_to_exact(spark, edge):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans.cleaning import sales_lines
+
+    lines = spark.read.parquet(f"{edge}/retail_lines.parquet")
+    exact = sales_lines(lines).agg(F.sum("total_amount").cast("double")).first()[0]
+    floating = sales_lines(lines, price_type="double").agg(F.sum("total_amount")).first()[0]
+    assert exact == pytest.approx(336.805)
+    assert floating == pytest.approx(exact, abs=1e-9)

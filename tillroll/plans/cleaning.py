@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
+    PRICE_TYPE,
     as_double,
     clean_code,
     fill_blank,
@@ -46,17 +47,20 @@ LINE_COLUMNS = [
 ]
 
 
-def product_lines(lines: DataFrame) -> DataFrame:
-    """Product view with exact decimal amounts, plus date and country for later grouping."""
+def product_lines(lines: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
+    """Product view with exact decimal amounts, plus date and country for later grouping.
+
+    ``price_type="double"`` computes amounts in floating point instead.
+    """
     code = clean_code("stock_code")
     return lines.select(
         F.col("invoice").cast("string").alias("invoice"),
         code.alias("stock_code"),
         fill_blank("description").alias("description"),
         F.col("quantity").cast("int").alias("quantity"),
-        money("price").alias("price"),
+        money("price", price_type).alias("price"),
         is_cancelled("invoice", ignore_case=True).alias("is_cancelled"),
-        line_amount("quantity", "price", scale=2).alias("total_amount"),
+        line_amount("quantity", "price", scale=2, price_type=price_type).alias("total_amount"),
         is_product_code(code).alias("is_product_code"),
         F.col("invoice_date"),
         F.col("country"),
@@ -85,16 +89,16 @@ def successful_sales(products: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(lines: DataFrame) -> DataFrame:
-    """Sales view with exact decimal amounts."""
+def sales_lines(lines: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
+    """Sales view with exact decimal amounts (floating point with ``price_type="double"``)."""
     return lines.select(
         F.col("invoice").cast("string").alias("invoice"),
         F.col("quantity").cast("int").alias("quantity"),
-        money("price").alias("price"),
+        money("price", price_type).alias("price"),
         F.col("invoice_date"),
         F.col("country").cast("string").alias("country"),
         is_cancelled("invoice", null_as=False).alias("is_cancelled"),
-        line_amount("quantity", "price").alias("total_amount"),
+        line_amount("quantity", "price", price_type=price_type).alias("total_amount"),
     )
 
 
@@ -112,7 +116,7 @@ def silver_sales_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_lines(lines: DataFrame, keep_returns: bool = False) -> DataFrame:
+def customer_lines(lines: DataFrame, keep_returns: bool = False, price_type: str = PRICE_TYPE) -> DataFrame:
     """Customer view with exact decimal amounts.
 
     By default only paid purchase lines of known customers are kept: customer
@@ -128,7 +132,7 @@ def customer_lines(lines: DataFrame, keep_returns: bool = False) -> DataFrame:
     return kept.select(
         *LINE_COLUMNS,
         is_cancelled("invoice").alias("is_cancelled"),
-        line_amount("quantity", "price", scale=2).alias("total_amount"),
+        line_amount("quantity", "price", scale=2, price_type=price_type).alias("total_amount"),
     )
 
 

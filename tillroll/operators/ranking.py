@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 Order = Sequence[tuple[str, bool]]
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 500_000
 MAX_BUCKETS = 1024
 SAMPLES_PER_BUCKET = 40
 # Largest bucket-offset table that is broadcast from the driver; a larger one

@@ -36,6 +36,7 @@ SAMPLES_PER_BUCKET = 40
 # Largest bucket-offset table that is broadcast from the driver; a larger one
 # (very many partitions) is joined with a shuffle instead.
 BROADCAST_OFFSET_ROWS = 100_000
+INLINE_OFFSET_ROWS = 10_000
 
 _KEY = "__sort_key"
 _BUCKET = "__bucket"
@@ -89,10 +90,17 @@ def _offsets_table(bucketed: DataFrame, partition_by: Sequence[str]) -> DataFram
         F.sum(_ROWS).over(Window.partitionBy(*partition_by)).alias(_GROUP_ROWS),
     )
     head = offsets.limit(BROADCAST_OFFSET_ROWS + 1).collect()
-    if len(head) <= BROADCAST_OFFSET_ROWS:
-        spark = bucketed.sparkSession
-        return F.broadcast(spark.createDataFrame(head, offsets.schema))
-    return offsets
+    if len(head) > BROADCAST_OFFSET_ROWS:
+        return offsets
+    spark = bucketed.sparkSession
+    if len(head) <= INLINE_OFFSET_ROWS:
+        # A literal table: planned in the JVM, no Python worker needed to read it.
+        fields = offsets.schema.fields
+        rows = [
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in head
+        ]
+        return F.broadcast(spark.range(1).select(F.inline(F.array(*rows))))
+    return F.broadcast(spark.createDataFrame(head, offsets.schema))
 
 
 def with_positions(

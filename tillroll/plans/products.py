@@ -32,7 +32,12 @@ def product_totals(products: DataFrame) -> DataFrame:
 
 
 def rank_products(totals: DataFrame, **kwargs) -> DataFrame:
-    """Add revenue and quantity dense ranks; ranks tie only when both measures tie."""
+    """Add revenue and quantity dense ranks; ranks tie only when both measures tie.
+
+    ``totals`` should be a stored table; its row count bounds the number of
+    distinct keys and sizes the ranking buckets.
+    """
+    kwargs.setdefault("total_rows", totals.count())
     ranked = with_dense_rank(
         totals, [("total_revenue", False), ("total_quantity_sold", False)], "revenue_rank", **kwargs
     )

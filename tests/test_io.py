@@ -84,3 +84,11 @@ def test_csv_check_counts_rows_and_rejects_broken_lines(spark, scratch_dir):
         check_csv(spark, broken)
     with pytest.raises(Exception):
         check_csv(spark, os.path.join(scratch_dir, "missing.csv"))
+
+
+def test_empty_report_has_only_the_header(spark, scratch_dir):
+    df = spark.createDataFrame([], "n int, text string")
+    path = export_csv(df, os.path.join(scratch_dir, "empty"), ["n"])
+    with open(os.path.join(path, "report.csv"), encoding="utf-8") as fh:
+        assert fh.read() == "n,text\n"
+    assert read_report(spark, path, df.schema).count() == 0

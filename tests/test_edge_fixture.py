@@ -114,3 +114,10 @@ def test_floating_point_money_is_close_to_exact(spark, edge):
     floating = sales_lines(lines, price_type="double").agg(F.sum("total_amount")).first()[0]
     assert exact == pytest.approx(336.805)
     assert floating == pytest.approx(exact, abs=1e-9)
+
+
+def test_slice_with_empty_sets_is_unrestricted(spark, edge):
+    everything = sales.sales_slice(spark, edge, years=(), months=(), countries=())
+    assert everything.count() == sales.monthly_country_sales(spark, edge).count()
+    january = sales.sales_slice(spark, edge, years=(2011,), months=(1,), countries=("Japan",)).collect()
+    assert [(r.year, r.month, r.country, r.total_invoice) for r in january] == [(2011, 1, "Japan", 2)]

@@ -47,3 +47,10 @@ def test_core_jobs_have_no_python_in_the_plan(spark, sf0001):
 def test_cancellation_rates_avoid_row_expansion(spark, sf0001):
     lines = read_named(spark, sf0001, "retail_lines")
     assert "Expand" not in _plan(products.cancellation_rates(products.product_lines(lines)))
+
+
+def test_distinct_count_summary_uses_two_exchanges(spark, sf0001):
+    plan = _plan(sales.monthly_sales_table(read_named(spark, sf0001, "retail_lines")))
+    physical = plan.split("\n\n")[0]
+    assert physical.count("Exchange") == 2
+    assert physical.count("HashAggregate") == 4

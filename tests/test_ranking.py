@@ -97,3 +97,10 @@ def test_tiles_match_ntile_on_generated_inputs(spark):
         assert got.join(want, "id").where(F.col("t") != F.col("w")).count() == 0
 
     check()
+
+
+def test_partitioned_dense_rank_equals_window(skewed):
+    got = with_dense_rank(skewed, [("value", False)], "r", partition_by=["grp"], rows_per_bucket=7)
+    w = Window.partitionBy("grp").orderBy(F.desc("value"))
+    want = skewed.withColumn("w", F.dense_rank().over(w))
+    assert got.join(want.select("id", "w"), "id").where(F.col("r") != F.col("w")).count() == 0

@@ -35,6 +35,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50_256
 SEQUENCE_TOKENS = 1_024
 SHARD_SEQUENCES = 4_096
+SAMPLE_SEQUENCES = 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,11 +116,16 @@ def _tokenise(ranks, tokens: int):
     return run
 
 
-def _place(starts: dict[int, int], total: int, key: int):
+def _dictionary(samples: bytes) -> zstandard.ZstdCompressionDict | None:
+    """Sample sequences as common content, without which single sequences compress poorly."""
+    return zstandard.ZstdCompressionDict(samples, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if samples else None
+
+
+def _place(starts: dict[int, int], total: int, key: int, samples: bytes):
     """Gives every stored sequence its slot, and compresses it for the way to its shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=6)
+        compressor = zstandard.ZstdCompressor(level=6, dict_data=_dictionary(samples))
         for batch in batches:
             first = np.array([starts[part] for part in batch.column(0).to_pylist()], dtype=np.int64)
             data = [compressor.compress(x.as_buffer()) for x in batch.column(4)]
@@ -147,7 +153,7 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _write(folder: str, tokens: int, shard_sequences: int):
+def _write(folder: str, tokens: int, shard_sequences: int, samples: bytes):
     """Writes each shard of a partition sorted by slot, and returns where every sequence went.
 
     A shard gets its final name only when it is complete, so a retried or
@@ -156,7 +162,7 @@ def _write(folder: str, tokens: int, shard_sequences: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = file_system(folder)
-        decompressor = zstandard.ZstdDecompressor()
+        decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(samples))
         out, name, draft = None, None, None
 
         def finish() -> None:
@@ -222,15 +228,16 @@ def write_training_order(
     for part, count in sorted(sequences.groupBy("part").count().collect()):
         starts[part] = total
         total += count
+    samples = b"".join(r.data for r in sequences.select("data").limit(SAMPLE_SEQUENCES).collect())
     shards = -(-total // shard_sequences)
     written = (
         sequences.mapInArrow(
-            _place(starts, total, key), "slot long, tokens int, doc_ids array<long>, data binary"
+            _place(starts, total, key, samples), "slot long, tokens int, doc_ids array<long>, data binary"
         )
         .repartitionById(max(1, shards), (F.col("slot") / shard_sequences).cast("int"))
         .sortWithinPartitions("slot")
         .mapInArrow(
-            _write(folder, sequence_tokens, shard_sequences),
+            _write(folder, sequence_tokens, shard_sequences, samples),
             "slot long, shard string, offset long, tokens int, doc_ids array<long>",
         )
     )

@@ -92,3 +92,18 @@ def test_empty_report_has_only_the_header(spark, scratch_dir):
     with open(os.path.join(path, "report.csv"), encoding="utf-8") as fh:
         assert fh.read() == "n,text\n"
     assert read_report(spark, path, df.schema).count() == 0
+
+
+def test_a_failed_write_keeps_the_old_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "safe")
+    write_table(spark.range(1000).toDF("n"), path)
+    # Made-up failure: one task of the new version breaks after others have written.
+    failing = spark.range(0, 2000, 1, 8).select(
+        F.when(F.col("id") == 1999, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("n")
+    )
+    with pytest.raises(Exception, match="broken"):
+        write_table(failing, path)
+    assert read_table(spark, path).count() == 1000
+    assert glob.glob(os.path.join(scratch_dir, "safe.draft-*")) == []
+    write_table(read_table(spark, path).where("n < 10"), path)
+    assert read_table(spark, path).count() == 10

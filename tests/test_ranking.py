@@ -23,9 +23,9 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id long, value long, money double, grp string")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [50, 401, 10_000])
-def test_tiles_equal_ntile(skewed, rows_per_bucket):
-    got = with_tiles(skewed, [("value", False), ("id", True)], 5, "t", rows_per_bucket=rows_per_bucket)
+@pytest.mark.parametrize("ranges", [60, 8, None])
+def test_tiles_equal_ntile(skewed, ranges):
+    got = with_tiles(skewed, [("value", False), ("id", True)], 5, "t", ranges=ranges)
     want = skewed.withColumn("w", F.ntile(5).over(Window.orderBy(F.desc("value"), "id")))
     diff = got.join(want, "id").where(F.col("t") != F.col("w")).count()
     assert diff == 0
@@ -33,24 +33,24 @@ def test_tiles_equal_ntile(skewed, rows_per_bucket):
     assert max(sizes) - min(sizes) <= 1
 
 
-@pytest.mark.parametrize("rows_per_bucket", [64, 100_000])
-def test_partitioned_tiles_equal_ntile(skewed, rows_per_bucket):
-    got = with_tiles(skewed, [("money", False), ("id", True)], 5, "t", partition_by=["grp"], rows_per_bucket=rows_per_bucket)
+@pytest.mark.parametrize("ranges", [47, None])
+def test_partitioned_tiles_equal_ntile(skewed, ranges):
+    got = with_tiles(skewed, [("money", False), ("id", True)], 5, "t", partition_by=["grp"], ranges=ranges)
     w = Window.partitionBy("grp").orderBy(F.desc("money"), "id")
     want = skewed.withColumn("w", F.ntile(5).over(w))
     assert got.join(want, "id").where(F.col("t") != F.col("w")).count() == 0
 
 
-@pytest.mark.parametrize("rows_per_bucket", [30, 100_000])
-def test_dense_rank_equals_window(skewed, rows_per_bucket):
-    got = with_dense_rank(skewed, [("value", False), ("money", False)], "r", rows_per_bucket=rows_per_bucket)
+@pytest.mark.parametrize("ranges", [100, None])
+def test_dense_rank_equals_window(skewed, ranges):
+    got = with_dense_rank(skewed, [("value", False), ("money", False)], "r", ranges=ranges)
     want = skewed.withColumn("w", F.dense_rank().over(Window.orderBy(F.desc("value"), F.desc("money"))))
     assert got.count() == skewed.count()
     assert got.join(want.select("id", "w"), "id").where(F.col("r") != F.col("w")).count() == 0
 
 
 def test_positions_are_a_permutation(skewed):
-    got = with_positions(skewed, [("value", True), ("id", True)], "p", rows_per_bucket=97)
+    got = with_positions(skewed, [("value", True), ("id", True)], "p", ranges=31)
     ps = sorted(r.p for r in got.select("p").collect())
     assert ps == list(range(skewed.count()))
 
@@ -63,7 +63,7 @@ def test_small_tile_counts(spark):
 
 
 def test_no_single_partition_window_when_bucketed(skewed):
-    got = with_tiles(skewed, [("value", False), ("id", True)], 5, "t", rows_per_bucket=50)
+    got = with_tiles(skewed, [("value", False), ("id", True)], 5, "t", ranges=60)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
 
@@ -75,7 +75,7 @@ def test_scores_do_not_depend_on_partitioning(spark, sf0001):
     metrics = rfm_metrics_of(customer_lines(spark.read.parquet(f"{sf0001}/retail_lines.parquet"))).cache()
     cols = ["customer_id", "f_score", "m_score", "r_score"]
     one = rfm_scores_of(metrics.coalesce(1)).select(*cols)
-    many = rfm_scores_of(metrics.repartition(7), rows_per_bucket=13).select(*cols)
+    many = rfm_scores_of(metrics.repartition(7), ranges=9).select(*cols)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
     metrics.unpersist()
 
@@ -87,12 +87,12 @@ def test_tiles_match_ntile_on_generated_inputs(spark):
     @settings(max_examples=12, deadline=None)
     @given(
         values=st.lists(st.integers(min_value=0, max_value=6), min_size=1, max_size=120),
-        rows_per_bucket=st.integers(min_value=1, max_value=150),
+        ranges=st.integers(min_value=1, max_value=40),
         tiles=st.integers(min_value=1, max_value=7),
     )
-    def check(values, rows_per_bucket, tiles):
+    def check(values, ranges, tiles):
         df = spark.createDataFrame(list(enumerate(values)), "id long, v long")
-        got = with_tiles(df, [("v", False), ("id", True)], tiles, "t", rows_per_bucket=rows_per_bucket)
+        got = with_tiles(df, [("v", False), ("id", True)], tiles, "t", ranges=ranges)
         want = df.withColumn("w", F.ntile(tiles).over(Window.orderBy(F.desc("v"), "id")))
         assert got.join(want, "id").where(F.col("t") != F.col("w")).count() == 0
 
@@ -100,7 +100,7 @@ def test_tiles_match_ntile_on_generated_inputs(spark):
 
 
 def test_partitioned_dense_rank_equals_window(skewed):
-    got = with_dense_rank(skewed, [("value", False)], "r", partition_by=["grp"], rows_per_bucket=7)
+    got = with_dense_rank(skewed, [("value", False)], "r", partition_by=["grp"], ranges=90)
     w = Window.partitionBy("grp").orderBy(F.desc("value"))
     want = skewed.withColumn("w", F.dense_rank().over(w))
     assert got.join(want.select("id", "w"), "id").where(F.col("r") != F.col("w")).count() == 0

@@ -2,44 +2,36 @@
 
 A window with an ``ORDER BY`` but no ``PARTITION BY`` makes Spark gather the whole
 input into a single task.  The operators here give the same numbers with the
-work spread over range buckets:
+work spread over ranges of the ordering key:
 
 1. Every row gets a composite sort key (optional partition columns, then the
-   ordering columns, descending ones negated).
-2. Split points on that key are taken from a bounded sample and written into
-   the plan as literals, so bucket assignment is a pure function of the key
-   (a binary-search ``CASE`` tree) and does not change between evaluations.
-3. Rows are counted per bucket.  The small table of counts gives each bucket
-   its offset: the number of rows in earlier buckets of the same partition.
-4. ``row_number`` runs within each bucket; offset plus row number is the exact
+   ordering columns, descending ones negated), and Spark range-partitions the
+   rows on it.  The rows are stored with the number of their range, so the
+   ranges stay fixed from here on.
+2. Rows are counted per range.  The small table of counts gives each range its
+   offset: the number of rows in earlier ranges of the same partition.
+3. ``row_number`` runs within each range; offset plus row number is the exact
    global position.
 
-The split is on the whole key including its tie-breaker, so a value shared by a
-third of all rows is still spread over many buckets.  Dense ranks are computed
-over the distinct keys, which removes ties before ranking.
+The ranges cover the whole key including its tie-breaker, so a value shared by a
+third of all rows is still spread over many tasks.  Dense ranks are computed
+over the distinct keys, which removes ties before ranking.  Inputs of every size
+take this path; Spark decides the number of ranges.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-Order = Sequence[tuple[str, bool]]
+from tillroll.sources.storage import materialize, run_dir
 
-ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 1024
-SAMPLES_PER_BUCKET = 40
-# Largest bucket-offset table that is broadcast from the driver; a larger one
-# (very many partitions) is joined with a shuffle instead.
-BROADCAST_OFFSET_ROWS = 100_000
-INLINE_OFFSET_ROWS = 10_000
+Order = Sequence[tuple[str, bool]]
 
 _KEY = "__sort_key"
-_BUCKET = "__bucket"
+_RANGE = "__range"
 _OFFSET = "__offset"
 _GROUP_ROWS = "__group_rows"
 _ROWS = "__rows"
@@ -53,99 +45,46 @@ def _key_struct(order: Order, partition_by: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def _split_points(keyed: DataFrame, rows: int, buckets: int, seed: int) -> list[tuple]:
-    wanted = buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, wanted / max(rows, 1))
-    sample = sorted(tuple(r[0]) for r in keyed.select(_KEY).sample(False, fraction, seed).collect())
-    if len(sample) < 2:
-        return []
-    picked = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)]
-    splits: list[tuple] = []
-    for s in picked:
-        if not splits or s > splits[-1]:
-            splits.append(s)
-    return splits
-
-
-def _bucket_of(key: Column, splits: list[tuple], key_type: StructType) -> Column:
-    """Number of split points <= key, as a balanced tree of comparisons."""
-    literals = [F.struct(*[F.lit(v) for v in s]).cast(key_type) for s in splits]
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= literals[mid], build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(splits))
-
-
-def _offsets_table(bucketed: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    counts = bucketed.groupBy(*partition_by, _BUCKET).agg(F.count(F.lit(1)).alias(_ROWS))
-    earlier = Window.partitionBy(*partition_by).orderBy(_BUCKET)
-    offsets = counts.select(
-        *partition_by,
-        _BUCKET,
-        (F.sum(_ROWS).over(earlier) - F.col(_ROWS)).alias(_OFFSET),
-        F.sum(_ROWS).over(Window.partitionBy(*partition_by)).alias(_GROUP_ROWS),
-    )
-    head = offsets.limit(BROADCAST_OFFSET_ROWS + 1).collect()
-    if len(head) > BROADCAST_OFFSET_ROWS:
-        return offsets
-    spark = bucketed.sparkSession
-    if len(head) <= INLINE_OFFSET_ROWS:
-        # A literal table: planned in the JVM, no Python worker needed to read it.
-        fields = offsets.schema.fields
-        rows = [
-            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in head
-        ]
-        return F.broadcast(spark.range(1).select(F.inline(F.array(*rows))))
-    return F.broadcast(spark.createDataFrame(head, offsets.schema))
-
-
 def with_positions(
     df: DataFrame,
     order: Order,
     name: str = "position",
     partition_by: Sequence[str] = (),
     group_rows: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    total_rows: int | None = None,
-    seed: int = 17,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add the zero-based position of each row in ``order`` within ``partition_by``.
 
     ``order`` lists ``(column, ascending)`` pairs and must be a total order of the
     rows (end it with a unique column), with no NULL values.  Descending
     columns must be numeric.  With ``group_rows`` the row count of each
-    partition is added under that name.  The input is evaluated several times
-    (count, sample, bucket counts, result): pass a stored table.
+    partition is added under that name.  ``ranges`` fixes the number of ranges;
+    by default it follows the session's shuffle settings.
     """
     partition_by = list(partition_by)
     keyed = df.withColumn(_KEY, _key_struct(order, partition_by))
-    key_type = keyed.schema[_KEY].dataType
-    rows = keyed.count() if total_rows is None else total_rows
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / max(rows_per_bucket, 1))))
-    splits = _split_points(keyed, rows, buckets, seed) if buckets > 1 else []
-    if not splits:
-        # One bucket: it holds at most ``rows_per_bucket`` rows, so a plain window is cheap.
-        within = Window.partitionBy(*partition_by).orderBy(_KEY)
-        out = keyed.withColumns(
-            {
-                name: F.row_number().over(within) - F.lit(1),
-                _GROUP_ROWS: F.count(F.lit(1)).over(Window.partitionBy(*partition_by)),
-            }
-        )
-    else:
-        bucketed = keyed.withColumn(_BUCKET, _bucket_of(F.col(_KEY), splits, key_type))
-        offsets = _offsets_table(bucketed, partition_by)
-        within = Window.partitionBy(*partition_by, _BUCKET).orderBy(_KEY)
-        out = bucketed.join(offsets, [*partition_by, _BUCKET]).withColumn(
-            name, F.col(_OFFSET) + F.row_number().over(within) - F.lit(1)
-        )
+    spread = keyed.repartitionByRange(ranges, _KEY) if ranges else keyed.repartitionByRange(_KEY)
+    folder = run_dir(df.sparkSession, "ranking")
+    stored = materialize(spread.withColumn(_RANGE, F.spark_partition_id()), f"{folder}/rows")
+    earlier = Window.partitionBy(*partition_by).orderBy(_RANGE)
+    offsets = materialize(
+        stored.groupBy(*partition_by, _RANGE)
+        .agg(F.count(F.lit(1)).alias(_ROWS))
+        .select(
+            *partition_by,
+            _RANGE,
+            (F.sum(_ROWS).over(earlier) - F.col(_ROWS)).alias(_OFFSET),
+            F.sum(_ROWS).over(Window.partitionBy(*partition_by)).alias(_GROUP_ROWS),
+        ),
+        f"{folder}/offsets",
+    )
+    within = Window.partitionBy(*partition_by, _RANGE).orderBy(_KEY)
+    out = stored.join(offsets, [*partition_by, _RANGE]).withColumn(
+        name, F.col(_OFFSET) + F.row_number().over(within) - F.lit(1)
+    )
     if group_rows:
         out = out.withColumnRenamed(_GROUP_ROWS, group_rows)
-    return out.drop(_KEY, _BUCKET, _OFFSET, _GROUP_ROWS, _ROWS)
+    return out.drop(_KEY, _RANGE, _OFFSET, _GROUP_ROWS)
 
 
 def tile_of(position: Column, rows: Column, tiles: int) -> Column:

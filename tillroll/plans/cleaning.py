@@ -153,23 +153,23 @@ def silver_customer_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def silver_product(spark: SparkSession, root: str) -> DataFrame:
+def silver_product(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the product view, replacing schema and rows, and return the stored table."""
-    path = f"{run_dir(spark, 'silver_product')}/product_clean"
+    path = f"{out or run_dir(spark, 'silver_product')}/product_clean"
     write_table(silver_product_table(read_named(spark, root, "retail_lines")), path)
     return read_table(spark, path)
 
 
-def silver_sales(spark: SparkSession, root: str) -> DataFrame:
+def silver_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the sales view, rejecting a changed schema, and return the stored table."""
-    path = f"{run_dir(spark, 'silver_sales')}/sales_clean"
+    path = f"{out or run_dir(spark, 'silver_sales')}/sales_clean"
     write_table(silver_sales_table(read_named(spark, root, "retail_lines")), path, keep_schema=True)
     return read_table(spark, path)
 
 
-def silver_customer(spark: SparkSession, root: str) -> DataFrame:
+def silver_customer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the customer view as Parquet, replacing earlier content, and return it."""
-    path = f"{run_dir(spark, 'silver_customer')}/customer_clean"
+    path = f"{out or run_dir(spark, 'silver_customer')}/customer_clean"
     write_table(silver_customer_table(read_named(spark, root, "retail_lines")), path)
     return read_table(spark, path)
 

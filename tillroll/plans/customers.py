@@ -69,7 +69,6 @@ def rfm_scores_of(metrics: DataFrame, partition_by: Sequence[str] = (), **kwargs
 
     ``metrics`` should be a stored table: the ranking evaluates it several times.
     """
-    kwargs.setdefault("total_rows", metrics.count())
     scored = with_tiles(metrics, [("frequency", False), ("customer_id", True)], 5, "_f", partition_by, **kwargs)
     scored = with_tiles(scored, [("monetary", False), ("customer_id", True)], 5, "_m", partition_by, **kwargs)
     scored = with_tiles(scored, [("recency", True), ("customer_id", True)], 5, "_r", partition_by, **kwargs)
@@ -155,14 +154,13 @@ def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root, "rfm_scores")
 
 
-def rfm_scores_at_scale(spark: SparkSession, root: str, rows_per_bucket: int = 100) -> DataFrame:
+def rfm_scores_at_scale(spark: SparkSession, root: str, ranges: int = 64) -> DataFrame:
     """The same scores, computed over many range buckets.
 
-    ``rows_per_bucket`` sets how many customers one ranking task handles; the
-    default is small so that even a small customer base is split over many
-    tasks, which shows the result does not depend on the split.
+    ``ranges`` fixes how many ranges of customers are ranked side by side, for a
+    customer base that outgrows the session's shuffle settings.
     """
-    return _scores(spark, root, "rfm_scores_at_scale", rows_per_bucket=rows_per_bucket)
+    return _scores(spark, root, "rfm_scores_at_scale", ranges=ranges)
 
 
 def _customer_rfm(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -170,14 +168,14 @@ def _customer_rfm(spark: SparkSession, root: str, out: str) -> DataFrame:
     lines = read_named(spark, root, "retail_lines")
     write_table(silver_customer_table(lines), f"{out}/customer_clean")
     stored_lines = read_table(spark, f"{out}/customer_clean")
-    metrics = materialize(rfm_metrics_of(stored_lines), f"{out}/rfm_metrics")
+    metrics = materialize(rfm_metrics_of(stored_lines), f"{out}/rfm_metrics", replace=True)
     write_table(customer_rfm_of(rfm_scores_of(metrics)), f"{out}/customer_rfm")
     return read_table(spark, f"{out}/customer_rfm")
 
 
-def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The customer value table: metrics, scores and segment per customer, stored as Parquet."""
-    return _customer_rfm(spark, root, run_dir(spark, "customer_rfm"))
+    return _customer_rfm(spark, root, out or run_dir(spark, "customer_rfm"))
 
 
 def customer_value_rows(spark: SparkSession, root: str, job: str) -> DataFrame:

@@ -37,7 +37,6 @@ def rank_products(totals: DataFrame, **kwargs) -> DataFrame:
     ``totals`` should be a stored table; its row count bounds the number of
     distinct keys and sizes the ranking buckets.
     """
-    kwargs.setdefault("total_rows", totals.count())
     ranked = with_dense_rank(
         totals, [("total_revenue", False), ("total_quantity_sold", False)], "revenue_rank", **kwargs
     )
@@ -123,20 +122,20 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked_products(spark: SparkSession, root: str, out: str) -> DataFrame:
-    totals = materialize(product_totals(_lines(spark, root)), f"{out}/product_totals")
+    totals = materialize(product_totals(_lines(spark, root)), f"{out}/product_totals", replace=True)
     return rank_products(totals)
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
+def top_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the ranked product table and return the stored copy."""
-    out = run_dir(spark, "top_products")
+    out = out or run_dir(spark, "top_products")
     write_table(_ranked_products(spark, root, out), f"{out}/top_products")
     return read_table(spark, f"{out}/top_products")
 
 
-def product_cancellation_rate(spark: SparkSession, root: str) -> DataFrame:
+def product_cancellation_rate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the cancellation table and return the stored copy."""
-    out = run_dir(spark, "product_cancellation_rate")
+    out = out or run_dir(spark, "product_cancellation_rate")
     write_table(cancellation_rates(_lines(spark, root)), f"{out}/product_cancellation_rate")
     return read_table(spark, f"{out}/product_cancellation_rate")
 

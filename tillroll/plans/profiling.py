@@ -66,7 +66,7 @@ def numeric_summary(spark: SparkSession, root: str) -> DataFrame:
         x = F.col(m).cast("double")
         stats += [
             F.count(x).alias(f"{m}_n"),
-            F.avg(F.col(m)).cast("double").alias(f"{m}_mean"),
+            (F.sum(m).cast("double") / F.nullif(F.count(x), F.lit(0))).alias(f"{m}_mean"),
             F.stddev_samp(x).alias(f"{m}_sd"),
             F.min(x).alias(f"{m}_min"),
             F.max(x).alias(f"{m}_max"),

@@ -4,19 +4,27 @@ Tables are addressed by path; nothing is registered in a catalog.  Parquet is
 the default format.  Other formats (for example ``delta``) are passed through to
 Spark and work where their connector is installed.
 
-A Parquet overwrite is not atomic: Spark removes the old files before it writes
-the new ones.  ``write_table`` therefore checks the schema before it starts, so
-that a rejected write leaves the old table untouched, and Spark itself refuses to
-overwrite a path that the same plan reads.
+Spark's own overwrite removes the old files before it writes the new ones, so a
+write that fails part-way would leave no table.  ``write_table`` writes beside the
+table first and then swaps folders: until the new table is complete, readers find
+the old one.  The replaced copy stays beside the table, named with ``.replaced-``,
+for the storage's retention policy.  Formats with a transaction log do this
+themselves and are overwritten in place.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
+#: Formats whose own transaction log keeps the old table until a write is complete.
+TRANSACTIONAL = ("delta", "iceberg", "hudi")
+
+
 class SchemaMismatchError(ValueError):
     """Raised when a write would change the schema of a table that keeps its schema."""
 
@@ -68,8 +76,22 @@ def write_table(
                 f"table at {path} has schema {_shape(old)}, refusing {_shape(df.schema)}"
             )
     writer = df.write.format(fmt).mode("overwrite")
-    if fmt == "delta" and not keep_schema:
-        writer = writer.option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if fmt in TRANSACTIONAL:
+        writer.option("overwriteSchema", str(not keep_schema).lower()).save(path)
+        return
+    mark, path = uuid.uuid4().hex[:12], path.rstrip("/")
+    draft = f"{path}.draft-{mark}"
+    jvm = df.sparkSession.sparkContext._jvm
+    table, new, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, draft, f"{path}.replaced-{mark}"))
+    files = table.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    try:
+        writer.save(draft)
+    except Exception:
+        files.delete(new, True)
+        raise
+    if files.exists(table) and not files.rename(table, old):
+        raise OSError(f"could not move the earlier table at {path} aside")
+    if not files.rename(new, table):
+        raise OSError(f"could not put the new table in place; it is at {draft}")

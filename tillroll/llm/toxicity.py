@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from tillroll.sources.tables import read_named
 
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.7
-TRAINING_TEXTS = 1_500
+TRAINING_TEXTS = 1_200
+TRAINING_WORDS = 60_000
 TRAINING_CHARS = 20_000
 LANDMARKS = 256
 GAP_WEIGHT = 0.5
@@ -169,12 +171,15 @@ def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS) -> Toxi
     keep = values > 1e-3
     whiten = vectors[:, keep] / np.sqrt(values[keep])
 
-    names = sorted(set(in_toxic) | set(in_clean))
-    blocks = (" ".join(names[i : i + 5000]) for i in range(0, len(names), 5000))
-    rows = np.concatenate(
-        [similarities(np.array([*map(ord, f" {b} ")], dtype=np.uint32), table) for b in blocks]
-    ) @ whiten
-    rows = np.c_[rows, np.ones(len(rows))].astype(np.float32)
+    # The most frequent words; among equally rare ones a fixed pseudo-random choice.
+    names = sorted(
+        in_toxic.keys() | in_clean.keys(),
+        key=lambda w: (-in_toxic[w] - in_clean[w], crc32(w.encode("utf-8", "replace"))),
+    )[:TRAINING_WORDS]
+    rows = np.ones((len(names), whiten.shape[1] + 1), dtype=np.float32)
+    for i in range(0, len(names), 1000):
+        codes = np.array([*map(ord, f" {' '.join(names[i : i + 1000])} ")], dtype=np.uint32)
+        rows[i : i + 1000, :-1] = similarities(codes, table) @ whiten
     shares = (
         np.array([counts[w] / size for w in names], dtype=np.float32)
         for counts, size in ((in_toxic, n), (in_clean, m / CLEAN_COST))
@@ -198,7 +203,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     """``(doc_id, held_out, score, predicted)`` for the whole text of every document.
 
     The model is fitted on at most ``TRAINING_TEXTS`` labelled texts of each class
-    outside the held-out fold, none longer than ``TRAINING_CHARS``.  NULL texts
+    outside the held-out fold, none longer than ``TRAINING_CHARS``, and their
+    ``TRAINING_WORDS`` most frequent words.  NULL texts
     are empty.  Without labels of both classes every score is 0.
     """
     sample = labelled_sample(

@@ -10,17 +10,19 @@ mostly follows its domain.  A text's own share is taken out of its host's prior.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tillroll.llm.common import per_text
+from tillroll.llm.common import bounded_sample, per_text
 from tillroll.sources.storage import materialize, run_dir
 from tillroll.sources.tables import read_named
 
 TEXTS_PER_LANGUAGE = 500
+TRAINING_CHARS = 20_000
 HASH_BITS = 16
 #: Trigrams overlap and repeat, so a text counts as at most this many independent ones.
 INDEPENDENT_TRIGRAMS = 60
@@ -48,21 +50,20 @@ def trigrams(text: str) -> np.ndarray:
 def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log-probabilities (one column each).
 
-    Fitted on at most ``per_language`` documents of each language in ``lang``.
+    Fitted on at most ``per_language`` documents of each language in ``lang``,
+    leaving out those longer than ``TRAINING_CHARS``.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        docs.where("lang IS NOT NULL AND doc_id IS NOT NULL")
-        .select("doc_id", "lang", F.row_number().over(order).alias("n"))
-        .where(F.col("n") <= per_language)
-        .select("doc_id", F.col("lang").alias("language"))
-    )
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("language", F.substring("text", 1, 20_000).alias("text"))
-        .collect()
+    usable = docs.where(F.col("doc_id").isNotNull() & (F.length("text") <= TRAINING_CHARS))
+    named = [r.lang for r in docs.where("lang IS NOT NULL").select("lang").distinct().collect()]
+    chosen = reduce(
+        DataFrame.unionByName,
+        [
+            bounded_sample(docs.where(F.col("lang") == name).select("doc_id"), "doc_id", per_language)
+            .withColumn("language", F.lit(name))
+            for name in named
+        ],
     )
+    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
     languages = sorted({r.language for r in rows})
     counts = np.full((1 << HASH_BITS, len(languages)), 0.1)
     for row in rows:

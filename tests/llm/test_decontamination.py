@@ -2,7 +2,7 @@
 
 import random
 
-from tillroll.llm.decontamination import best_match, leaked_items, letter_masks, without_leaks
+from tillroll.llm.decontamination import EDIT_SHARE, best_match, leaked_items, letter_masks, without_leaks
 
 ITEM = "Which of the seven rivers named above reaches the northern sea first, and through which town?"
 
@@ -27,10 +27,10 @@ def test_bit_parallel_distance():
 
 def test_edited_items_are_found_up_to_the_budget(spark, make_docs):
     rng = random.Random(8)
-    around, budget, rows = "plain words before and after the item ", int(len(ITEM) * 0.05), []
+    around, budget, rows = "plain words before and after the item ", int(len(ITEM) * EDIT_SHARE), []
     for doc_id in range(60):
         text = list(ITEM)
-        for _ in range(doc_id % 9):
+        for _ in range(doc_id % 12):
             at = rng.randrange(len(text))
             text[at : at + 1] = rng.choice([[], ["#"], [text[at], "#"]])
         rows.append((doc_id, around * rng.randint(0, 3) + "".join(text) + " " + around))

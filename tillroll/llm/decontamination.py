@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillroll.sources.tables import read_named
 
-EDIT_SHARE = 0.05
+EDIT_SHARE = 0.08
 SHORT_ITEM = 24
 BLOCK_CHARS = 8_000_000
 

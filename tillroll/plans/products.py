@@ -233,6 +233,39 @@ def product_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def product_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Units and amount returned per product and month next to units sold, with the return rate."""
+    whole, cancelled = "decimal(20,0)", F.col("is_cancelled")
+    returned = F.col("returned_units").cast(whole)
+    moved = (F.col("sold_units") + F.col("returned_units")).cast(whole)
+    return (
+        _lines(spark, root)
+        .where("is_product_code")
+        .groupBy("stock_code", F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"))
+        .agg(
+            F.sum(F.when(~cancelled & (F.col("quantity") > 0), F.col("quantity")).otherwise(0)).alias("sold_units"),
+            F.sum(F.when(cancelled, F.abs("quantity")).otherwise(0)).alias("returned_units"),
+            F.coalesce(F.sum(F.when(cancelled, F.col("total_amount"))).cast("double"), F.lit(0.0)).alias(
+                "returned_amount"
+            ),
+        )
+        .withColumn(
+            "return_rate",
+            F.coalesce(F.round(returned / F.nullif(moved, F.lit(0).cast(whole)), 4).cast("double"), F.lit(0.0)),
+        )
+    )
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices per number of distinct products on them, by the month of their earliest sale line."""
+    invoices = successful_sales(_lines(spark, root)).groupBy("invoice").agg(
+        F.min("invoice_date").alias("invoice_date"), F.count_distinct("stock_code").alias("products")
+    )
+    return invoices.groupBy(
+        F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"), "products"
+    ).agg(F.count("*").alias("invoices"))
+
+
 def country_product_top5(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The ``n`` best-selling product codes by revenue in each country.
 
@@ -394,3 +427,31 @@ SELECT stock_code, count(DISTINCT description) AS variants, count(*) AS lines,
        list_sort(list(DISTINCT description)) AS descriptions
 FROM p GROUP BY 1 HAVING count(DISTINCT description) >= 2
 """
+
+PHYSICAL_PRODUCTS = """
+    SELECT invoice, upper(trim(stock_code, ' ')) AS stock_code, quantity, invoice_date,
+           coalesce(upper(invoice) LIKE 'C%', false) AS back,
+           CAST(price AS DECIMAL(18,3)) * quantity AS amount
+    FROM retail_lines
+    WHERE coalesce(upper(trim(stock_code, ' ')) NOT IN ('', 'POST', 'M', 'BANK CHARGES', 'DOT', 'C2'), false)
+"""
+
+PRODUCT_MONTHLY_RETURNS_SQL = f"""
+WITH p AS ({PHYSICAL_PRODUCTS}),
+g AS (SELECT stock_code, year(invoice_date) AS year, month(invoice_date) AS month,
+             coalesce(sum(quantity) FILTER (WHERE NOT back AND quantity > 0), 0) AS sold_units,
+             coalesce(sum(abs(quantity)) FILTER (WHERE back), 0) AS returned_units,
+             coalesce(sum(round(amount, 2)) FILTER (WHERE back), 0) AS returned_amount
+      FROM p GROUP BY ALL)
+SELECT stock_code, year, month, CAST(sold_units AS BIGINT) AS sold_units,
+       CAST(returned_units AS BIGINT) AS returned_units, CAST(returned_amount AS DOUBLE) AS returned_amount,
+       coalesce(round(returned_units / nullif(sold_units + returned_units, 0), 4), 0.0) AS return_rate
+FROM g
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH p AS ({PHYSICAL_PRODUCTS}),
+i AS (SELECT invoice, min(invoice_date) AS t, count(DISTINCT stock_code) AS products
+      FROM p WHERE NOT back AND quantity > 0 GROUP BY 1)
+SELECT year(t) AS year, month(t) AS month, products, count(*) AS invoices FROM i GROUP BY ALL
+"""

@@ -19,6 +19,8 @@ Catalyst fuses into the scan, with predicates pushed to Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ LINE_COLUMNS = [
 ]
 
 
-def product_lines(lines: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
+def product_lines(
+    lines: DataFrame, price_type: str = PRICE_TYPE, keep: Sequence[str] = ()
+) -> DataFrame:
     """Product view with exact decimal amounts, plus date and country for later grouping.
 
-    ``price_type="double"`` computes amounts in floating point instead.
+    ``price_type="double"`` computes amounts in floating point instead; ``keep``
+    names further columns to carry along.
     """
     code = clean_code("stock_code")
     return lines.select(
@@ -64,6 +69,7 @@ def product_lines(lines: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
         is_product_code(code).alias("is_product_code"),
         F.col("invoice_date"),
         F.col("country"),
+        *keep,
     )
 
 

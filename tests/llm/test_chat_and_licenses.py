@@ -53,3 +53,18 @@ copies or substantial portions of this Software."""
     assert (found[1].line, found[1].differences) == (1, [])
     assert sorted(found[3].differences) == ["+this", "-the"]
     assert all(r.saved > 0 for r in found.values())
+
+
+def test_headers_with_their_usual_line_breaks(make_docs):
+    gpl = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+    mpl = """  This Source Code Form is subject to the terms of the Mozilla Public
+  License, v. 2.0. If a copy of the MPL was not distributed with this
+  file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+    docs = make_docs((1, f"intro\n\n{gpl}\n\nmore"), (2, mpl), (3, f"{'plain words ' * 500}\n{gpl}"))
+    found = {(r.doc_id, r.license, r.line, r.lines, r.block) for r in license_notices(docs).collect()}
+    assert found == {
+        (1, "GPL-3.0-or-later", 2, 4, gpl), (2, "MPL-2.0", 0, 3, mpl), (3, "GPL-3.0-or-later", 1, 4, gpl)
+    }

@@ -1,14 +1,15 @@
-"""Licence notices in documents, found by how well known wordings compress them.
+"""Licence notices in documents: passages that repeat a known wording.
 
-Lines with a licence word, and runs of such lines close together, are candidate
-blocks.  Each block is compressed alone and with every known wording as a raw
-dictionary; a wording that the block repeats shrinks it most.  The best wordings
-are then confirmed by listing the words in which block and wording differ.
+Only the surroundings of licence words are searched, in overlapping windows wide
+enough for the longest wording, so line breaks do not matter.  A wording's place is
+where it differs least from the text, word by word.  How much better the passage
+compresses with the wording as a dictionary tells how much of it the wording explains.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.llm.decontamination import best_match, letter_masks
 from tillroll.sources.tables import read_named
 
 #: Wordings of licence notices by SPDX identifier.
@@ -41,83 +43,93 @@ WORDINGS = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("all-rights-reserved", "All rights reserved."),
 )
-#: Words of which every wording has at least one in each of its usual lines.
+#: Every wording has at least one of these words.
 CUES = r"(?i)licen[sc]|copyright|permission|permitted|redistribut|software|warrant|rights|conditions|notice"
-MOST_GAP_LINES = 2
-FINALISTS = 3
+#: A word; ``version 2.0``, ``v. 2`` and ``2`` are the same one.
+WORD = re.compile(r"\b(?:(?:version\s+|v\.?\s*)?(?P<number>\d++(?:\.\d++)*+\b\+?)|\w+(?:\.\w+)*)")
 MOST_DIFFERENCES = 0.1
 RESULT = "license string, line int, lines int, saved double, differences array<string>, block string"
 
 
-def candidate_blocks(text: str) -> list[tuple[int, int, str]]:
-    """``(first line, number of lines, text)`` of cue lines and of runs of them."""
-    lines, cue = text.split("\n"), re.compile(CUES)
-    at = [i for i, line in enumerate(lines) if cue.search(line)]
-    blocks = {(i, i) for i in at}
-    start = 0
-    for k in range(1, len(at) + 1):
-        if k == len(at) or at[k] - at[k - 1] > MOST_GAP_LINES + 1:
-            blocks.add((at[start], at[k - 1]))
-            start = k
-    return [(a, b - a + 1, "\n".join(lines[a : b + 1])) for a, b in sorted(blocks)]
+def _words(text: str) -> tuple[list[str], list[int]]:
+    """Words in lower case and where they start."""
+    found = list(WORD.finditer(text))
+    return [(m["number"] or m[0]).removesuffix(".0") for m in found], [m.start() for m in found]
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
+def _plain(text: str) -> str:
+    return text.lower().replace("licence", "license")
 
 
 class LicenseScan:
-    """Compares blocks with the known wordings."""
+    """Searches texts for the known wordings."""
 
     def __init__(self) -> None:
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.known = [
-            (name, _words(wording), zstandard.ZstdCompressor(
-                level=3,
-                dict_data=zstandard.ZstdCompressionDict(
-                    " ".join(_words(wording)).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-                ),
-            ))
-            for name, wording in WORDINGS
-        ]
-
-    def best(self, block: str) -> tuple[str, float, list[str]] | None:
-        """Licence, share of bytes saved and differing words, or None if no wording is close.
-
-        The wordings that save most are compared word by word; the longest one
-        found with at most a tenth of its words missing or changed wins.
+        self.packer = zstandard.ZstdCompressor(level=3)
+        self.known = []
+        for name, wording in WORDINGS:
+            words, _ = _words(_plain(wording))
+            self.known.append((name, words, set(words), letter_masks(words), letter_masks(words[::-1])))
+        longest = max(len(words) for _, words, *_ in self.known)
+        self.reach = longest + int(longest * MOST_DIFFERENCES)
+
+    def saved(self, passage: list[str], wording: list[str]) -> float:
+        """Share of its compressed bytes that the passage saves with the wording as a dictionary."""
+        data, known = (" ".join(words).encode("utf-8", "replace") for words in (passage, wording))
+        alone = len(self.packer.compress(data))
+        raw = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return 1 - len(zstandard.ZstdCompressor(level=3, dict_data=raw).compress(data)) / alone
+
+    def matches(self, words: list[str]) -> Iterator[tuple[int, int, int, int, list[str]]]:
+        """``(matched words, start, end, wording, differences)`` of the wordings found in a window.
+
+        At most a tenth of a wording's words may be missing or changed, and no
+        number: that would be another version.
         """
-        words = _words(block)
-        data = " ".join(words).encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        ranked = sorted(
-            ((len(packer.compress(data)) - alone, i) for i, (_, _, packer) in enumerate(self.known))
-        )[:FINALISTS]
-        found = None
-        for saved, i in ranked:
-            name, wording, _ = self.known[i]
-            same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
-            if not same:
+        present = set(words)
+        for k, (_, wording, distinct, masks, backwards) in enumerate(self.known):
+            most = int(MOST_DIFFERENCES * len(wording))
+            if len(distinct - present) > most:
                 continue
-            covered = words[same[0].b : same[-1].b + same[-1].size]
-            matched = sum(m.size for m in same)
-            missing = [f"-{w}" for k, w in enumerate(wording) if not any(m.a <= k < m.a + m.size for m in same)]
-            added = [
-                f"+{w}" for k, w in enumerate(covered, same[0].b) if not any(m.b <= k < m.b + m.size for m in same)
-            ]
-            if len(missing) + len(added) <= MOST_DIFFERENCES * len(wording) and (
-                found is None or matched > found[0]
-            ):
-                found = (matched, name, -saved / alone, missing + added)
-        return found and found[1:]
+            parts = [(0, len(words))]
+            while parts:
+                a, b = parts.pop()
+                distance, end = best_match(masks, len(wording), words[a:b])
+                if distance > most:
+                    continue
+                _, size = best_match(backwards, len(wording), words[a : a + end][::-1])
+                start, end = a + end - size, a + end
+                parts += [(a, start), (end, b)]
+                same = SequenceMatcher(None, wording, words[start:end], autojunk=False).get_matching_blocks()
+                kept = {i for m in same for i in range(m.a, m.a + m.size)}
+                used = {i for m in same for i in range(start + m.b, start + m.b + m.size)}
+                missing = [w for i, w in enumerate(wording) if i not in kept]
+                added = [f"+{words[i]}" for i in range(min(used), max(used) + 1) if i not in used]
+                other_version = any(w[0].isdigit() for w in missing)
+                if len(missing) + len(added) <= most and not other_version:
+                    yield len(kept), min(used), max(used) + 1, k, (*(f"-{w}" for w in missing), *added)
 
     def notices(self, text: str) -> Iterator[tuple]:
-        """Confirmed notices of a text; a single line inside a confirmed longer block is not repeated."""
-        end = -1
-        for first, count, block in sorted(candidate_blocks(text), key=lambda b: (b[0], -b[1])):
-            if first > end and (found := self.best(block)):
-                yield found[0], first, count, found[1], found[2], block
-                end = first + count - 1
+        """Notices of a text in order; of wordings that share words the one with most words in common counts."""
+        lines, text = text.split("\n"), _plain(text)
+        words, starts = _words(text)
+        cues = {max(bisect_right(starts, m.start()) - 1, 0) // self.reach for m in re.finditer(CUES, text)}
+        found = set()
+        for window in sorted({k for cue in cues for k in (max(cue - 1, 0), cue)}):
+            first = window * self.reach
+            for matched, start, end, *rest in self.matches(words[first : first + 2 * self.reach]):
+                found.add((matched, start + first, end + first, *rest))
+        taken, chosen = set(), []
+        for matched, start, end, k, differences in sorted(found, key=lambda f: (-f[0], len(f[4]), f[1:])):
+            if taken.isdisjoint(range(start, end)):
+                taken.update(range(start, end))
+                chosen.append((start, end, k, differences))
+        breaks = [m.start() for m in re.finditer("\n", text)]
+        for start, end, k, differences in sorted(chosen):
+            top, bottom = (bisect_right(breaks, starts[i]) for i in (start, end - 1))
+            name, wording, *_ = self.known[k]
+            saved = self.saved(words[start:end], wording)
+            yield name, top, bottom - top + 1, saved, list(differences), "\n".join(lines[top : bottom + 1])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:

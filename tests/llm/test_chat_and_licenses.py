@@ -68,3 +68,12 @@ def test_headers_with_their_usual_line_breaks(make_docs):
     assert found == {
         (1, "GPL-3.0-or-later", 2, 4, gpl), (2, "MPL-2.0", 0, 3, mpl), (3, "GPL-3.0-or-later", 1, 4, gpl)
     }
+
+
+def test_neighbouring_notices_are_all_reported(make_docs):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    docs = make_docs((1, f"{mit}\n{apache}"), (2, f"{mit}\nor\n{mit} {apache}"))
+    found = sorted((r.doc_id, r.line, r.license) for r in license_notices(docs).collect())
+    assert found == [
+        (1, 0, "MIT"), (1, 1, "Apache-2.0"), (2, 0, "MIT"), (2, 2, "Apache-2.0"), (2, 2, "MIT")
+    ]

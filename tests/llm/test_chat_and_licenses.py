@@ -77,3 +77,37 @@ def test_neighbouring_notices_are_all_reported(make_docs):
     assert found == [
         (1, 0, "MIT"), (1, 1, "Apache-2.0"), (2, 0, "MIT"), (2, 2, "Apache-2.0"), (2, 2, "MIT")
     ]
+
+
+def test_usual_short_phrasings_and_variants(make_docs):
+    opening = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution."""
+    third = """3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+    header = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    wanted = {
+        "Licensed under the MIT License.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Distributed under the GPLv2+.": ["GPL-2.0-or-later"],
+        "Distributed under the GPLv2.": ["GPL-2.0-only"],
+        "Available under the GNU Affero General Public License v3.0": ["AGPL-3.0-only"],
+        "Published under the GPL.": ["GPL"],
+        opening: ["BSD-2-Clause"],
+        f"{opening}\n{third}": ["BSD-3-Clause"],
+        header: ["LGPL-2.1-or-later"],
+        "Students under the MIT programme need a licence.": [],
+    }
+    found = {i: [] for i in range(len(wanted))}
+    for row in license_notices(make_docs(*enumerate(wanted))).collect():
+        found[row.doc_id].append(row.license)
+    assert [sorted(names) for names in found.values()] == list(wanted.values())

@@ -4,7 +4,7 @@ import pytest
 
 from tillroll.llm.language import document_records, identify, page_records, train
 from tillroll.llm.quality import good_documents, quality_scores
-from tillroll.llm.toxicity import toxicity_scores
+from tillroll.llm.toxicity import _kinds, fit, letters, toxicity_scores
 from tillroll.sources.tables import read_named
 
 ODD = [(-1, None), (-2, ""), (-3, "x"), (-4, "The word " * 30_000), (-4, "The word " * 30_000)]
@@ -53,3 +53,20 @@ def test_evidence_besides_the_text(spark, sf001):
     found = {r.page_id: r.language for r in identify(page_records(pages), languages, model).collect()}
     assert len(found) == 23
     assert (found[20], found[21]) == ("fr", "de")
+
+
+def test_toxicity_in_every_script():
+    kinds = _kinds()
+    for styled in ("ＩＤＩＯＴ", "𝐢𝐝𝐢𝐨𝐭", "𝕀𝔻𝕀𝕆𝕋"):
+        assert letters(styled, kinds).tolist() == letters("idiot", kinds).tolist()
+    # Made-up texts for this test, each with a mild insult or without.
+    plain = {
+        "笨蛋": ["今天天气很好", "我们去公园散步", "他在图书馆看书", "晚饭吃面条", "火车八点到站"],
+        "바보": [" 오늘 날씨가 좋다 ", " 우리는 공원에 간다 ", " 그는 책을 읽는다 ", " 저녁은 국수다 ", " 기차가 왔다 "],
+    }
+    for insult, parts in plain.items():
+        clean = [a + "。" + b for a in parts for b in parts if a != b]
+        toxic = [a + insult + b for a in parts[:4] for b in parts[:4] if a != b]
+        model = fit(clean + toxic, [0] * len(clean) + [1] * len(toxic))
+        unseen = [parts[4] + insult, insult + parts[4]]
+        assert min(model.score(t, kinds) for t in unseen) > 0.5 > max(model.score(t, kinds) for t in clean)

@@ -4,7 +4,8 @@ Two words are alike when they share subsequences of three characters, which need
 not be adjacent: every gap lowers the weight.  An insult with inserted or missing
 characters therefore stays close to its plain form.  Word boundaries count as
 characters; punctuation does not, and single letters in a row (``i d i o t``) are
-read as one word.
+read as one word.  Full-width and other styled letters count as plain ones.  Chinese and
+Japanese have no spaces between words, so every two neighbouring characters are a word.
 
 The machine works on a low-rank approximation of the kernel: words are described
 by their similarity to a few landmark words.  Labels belong to whole texts: every word
@@ -17,8 +18,11 @@ subsequence, whatever the number of landmarks.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
@@ -44,19 +48,40 @@ OFFSETS = tuple((a, b) for b in range(2, 5) for a in range(1, b))
 HASH_BITS = 16
 SPACE = 32
 BLOCK = 1 << 20
+#: Characters of scripts without spaces between words, and what ends a phrase in them.
+UNSPACED = (
+    "[\u3005\u3007\u3041-\u3096\u30a1-\u30fa\u30fc-\u30ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+PHRASE_END = re.compile(f"(?<={UNSPACED})[,.!?:;\u3001\u3002\u300c-\u300f]+")
+INNER = re.compile(f"(?<={UNSPACED})({UNSPACED})(?={UNSPACED})")
+
+
+def _kinds_of(codes: Iterable[int]) -> np.ndarray:
+    """For each code point: 0 dropped, 1 letter or digit, 2 white space."""
+    return np.array([2 if chr(i).isspace() else int(chr(i).isalnum()) for i in codes], dtype=np.uint8)
 
 
 def _kinds() -> np.ndarray:
-    """For each code point below 12288: 0 dropped, 1 letter or digit, 2 white space."""
-    return np.array(
-        [2 if chr(i).isspace() else int(chr(i).isalnum()) for i in range(0x3000)], dtype=np.uint8
-    )
+    """Kinds of the code points below 12288, which most texts are made of."""
+    return _kinds_of(range(0x3000))
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
 
 
 def letters(text: str, kinds: np.ndarray) -> np.ndarray:
     """Code points of the words in lower case, each preceded by one space, with one at the end."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    kind = kinds[np.minimum(codes, len(kinds) - 1)] if len(codes) else codes
+    text = normalize("NFKC", text)
+    codes = _codes(text)
+    if codes.max() >= len(kinds):
+        codes = _codes(INNER.sub(r"\1 \1", PHRASE_END.sub(" ", text)))
+    kind = kinds[np.minimum(codes, len(kinds) - 1)]
+    high = codes >= len(kinds)
+    if high.any():
+        distinct, which = np.unique(codes[high], return_inverse=True)
+        kind[high] = _kinds_of(distinct.tolist())[which]
     codes = np.where(kind == 2, SPACE, codes)[kind > 0].astype(np.uint32)
     space = codes == SPACE
     codes = codes[~(space & np.append(False, space[:-1]))]

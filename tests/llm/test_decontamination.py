@@ -45,5 +45,13 @@ def test_edited_items_are_found_up_to_the_budget(spark, make_docs):
             wanted[doc_id, 1] = distance
     assert found == wanted
     kept = {r.doc_id for r in without_leaks(docs, bench).collect()}
-    assert kept == {r[0] for r in rows} - {k for k, _ in wanted if k is not None}
+    assert kept == {r[0] for r in rows} - {k for k, _ in wanted}
     assert leaked_items(docs, bench.limit(0)).count() == 0
+
+
+def test_each_row_is_judged_by_its_own_text(spark, make_docs):
+    bench = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    docs = make_docs((None, ITEM), (None, "clean"), (7, f"a {ITEM}"), (7, "clean too"), (8, None))
+    kept = without_leaks(docs, bench)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (7, "clean too"), (8, None)}

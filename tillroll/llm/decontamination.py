@@ -130,6 +130,25 @@ def _search(items: list[Row], edit_share: float, id_type: pa.DataType):
     return run
 
 
+def _without(items: list[Row], edit_share: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = ItemSearch([(r.item_id, r.text) for r in items], edit_share)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            yield batch.filter(pa.array([not search.leaks(text.as_py() or "") for text in texts], pa.bool_()))
+
+    return run
+
+
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
+    """The items that have a text, in blocks of bounded size; one empty block if there are none."""
+    items = benchmark.select("item_id", "text").where(F.length("text") > 0)
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = chars // BLOCK_CHARS + 1
+    for block in range(blocks):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """Benchmark items found in documents: ``(doc_id, item_id, distance)``, one row per pair.
 
@@ -140,25 +159,25 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT
     The benchmark is searched in blocks of bounded size, each in one pass over
     the documents, which are never shuffled.  NULL texts are empty.
     """
-    items = benchmark.select("item_id", "text").where(F.length("text") > 0)
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
     schema = StructType(
         [docs.schema["doc_id"], benchmark.schema["item_id"], StructField("distance", IntegerType())]
     )
     id_type = pa.string() if benchmark.schema["item_id"].dataType.typeName() == "string" else pa.int64()
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+    for rows in _item_blocks(benchmark):
         part = docs.select("doc_id", "text").mapInArrow(_search(rows, edit_share, id_type), schema)
         found = part if found is None else found.unionByName(part)
     return found
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item.  Rows without an id stay."""
-    leaking = leaked_items(docs, benchmark, edit_share).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item.
+
+    Every row is judged by its own text, so missing or repeated ids do not matter.
+    """
+    for rows in _item_blocks(benchmark):
+        docs = docs.mapInArrow(_without(rows, edit_share), docs.schema)
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

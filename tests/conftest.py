@@ -12,12 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir() -> str:
-    value = os.environ.get("TEST_DATA_DIR")
-    if not value:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return value
+from helpers import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 LINES_SCHEMA = (
@@ -18,6 +19,14 @@ FEED_SCHEMA = (
 )
 
 
+def data_dir() -> str:
+    """The folder of table sets named by TEST_DATA_DIR; skips the test when it is not set."""
+    value = os.environ.get("TEST_DATA_DIR")
+    if not value:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return value
+
+
 def ts(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tillroll.plans import churn
 
 

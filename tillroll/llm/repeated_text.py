@@ -166,11 +166,13 @@ def parts_of_runs(pieces: DataFrame, length: int, size: int) -> DataFrame:
 
 def sort_pass(runs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """One radix pass: runs that are repeated throughout, and those that need the next digit."""
-    digits = (
-        runs.groupBy("digit")
-        .agg(F.count(F.lit(1)).alias("runs"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-        .where("runs > 1")
-        .select("digit", (F.col("low") == F.col("high")).alias("alike"))
+    counts = runs.groupBy("digit").agg(
+        F.count(F.lit(1)).alias("runs"), F.min("whole").alias("low"), F.max("whole").alias("high")
+    )
+    # Read back from storage, both sides of the join are plain shuffles, and a digit that very
+    # many runs share can be split over tasks.
+    digits = materialize(
+        counts.where("runs > 1").select("digit", (F.col("low") == F.col("high")).alias("alike")), f"{folder}/digits"
     )
     shared = materialize(runs.join(digits, "digit"), f"{folder}/shared")
     mixed = shared.where(~F.col("alike"))

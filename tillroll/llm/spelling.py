@@ -18,12 +18,12 @@ one index should hold is indexed in blocks, and its words are looked up in each
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +34,10 @@ MIN_LENGTH = 7
 MIN_COUNT = 2
 #: How many times as frequent a near word must be to count as the usual form.
 DOMINANCE = 10
-BLOCK_WORDS = 40_000
+BLOCK_WORDS = 20_000
+WORDS_AT_ONCE = 2_000
 #: Distinct words a task counts before it hands on its sums.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 
 
 def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -45,7 +46,7 @@ def word_counts(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     Only words of ``min_length`` characters or more that occur ``min_count`` times are kept.
     """
     # Every letter is one byte of Latin-1, whose lower() changes A-Z only.
-    find = regex.compile(f"[{LETTERS}]{{{min_length},}}".encode("latin-1")).findall
+    find = re.compile(f"[{LETTERS}]{{{min_length},}}".encode("latin-1")).findall
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def batch_of(counts: dict[bytes, int]) -> pa.RecordBatch:
@@ -121,63 +122,85 @@ def encode(words: np.ndarray, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.searchsorted(alphabet, points) + 2, lengths
 
 
+class Lookup:
+    """Words to look up in an index, with one edit before their last ``exact`` characters."""
+
+    def __init__(self, words: np.ndarray, exact: np.ndarray, index_words: np.ndarray) -> None:
+        joined = "".join([*index_words, *words]).encode("utf-32-le")
+        self.alphabet = np.unique(np.frombuffer(joined, dtype=np.uint32))
+        self.index = SuffixIndex(index_words, self.alphabet)
+        self.codes, self.lengths = encode(words, self.alphabet)
+        self.ends, self.exact = np.cumsum(self.lengths) - 1, exact
+        own = set(index_words)
+        self.known = np.fromiter((w in own for w in words), np.int64, len(words))
+        self.all_rows = len(index_words) + 1
+
+    def next_char(self, query: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
+        """The character before the last ``depth`` ones."""
+        return self.codes[self.ends[query] - depth]
+
+    def pairs(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays of two rows: words and the index words one edit away."""
+        low, high = np.zeros(len(query), np.int64), np.full(len(query), self.all_rows)
+        edited = [np.zeros((4, 0), np.int64)]
+        for depth in range(int(self.lengths[query].max()) + 1):
+            # Only words that share the matched part with another word can have a near one.
+            going = (high - low > self.known[query]) & (depth <= self.lengths[query])
+            query, low, high = query[going], low[going], high[going]
+            free = depth >= self.exact[query]
+            if free.any():
+                edited.append(self._edited(query[free], low[free], high[free], depth))
+            more = depth < self.lengths[query]
+            query, low, high = query[more], low[more], high[more]
+            if not len(query):
+                break
+            low, high = self.index.extend(low, high, self.next_char(query, depth))
+        return self._finish(*np.concatenate(edited, axis=1))
+
+    def _edited(self, query: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int) -> np.ndarray:
+        """States (word, depth, interval) after a character is left out, added or replaced."""
+        letters = depth < self.lengths[query]
+        expected = np.where(letters, self.next_char(query, np.where(letters, depth, 0)), 0)
+        made = [(query[letters], np.full(letters.sum(), depth + 1), low[letters], high[letters])]
+        # Words with the same ending share an interval, which is extended once for all of them.
+        _, one, which = np.unique(low * (self.all_rows + self.index.size) + high, return_index=True, return_inverse=True)
+        for char in range(2, len(self.alphabet) + 2):
+            first, last = self.index.extend(low[one], high[one], np.full(len(one), char))
+            found = np.flatnonzero((last > first)[which])
+            at, first, last = query[found], first[which[found]], last[which[found]]
+            made.append((at, np.full(len(at), depth), first, last))
+            changed = letters[found] & (expected[found] != char)
+            made.append((at[changed], np.full(changed.sum(), depth + 1), first[changed], last[changed]))
+        return np.concatenate([np.stack(m) for m in made], axis=1)
+
+    def _finish(self, query: np.ndarray, depth: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[np.ndarray]:
+        """Match what is left of the words exactly, up to the delimiter before them."""
+        while len(query):
+            done = depth == self.lengths[query]
+            # The delimiter before a word leads to the word's own row.
+            row, end = self.index.extend(low[done], high[done], np.zeros(done.sum(), np.int64))
+            yield np.stack([query[done], row])[:, end > row]
+            query, depth, low, high = query[~done], depth[~done], low[~done], high[~done]
+            low, high = self.index.extend(low, high, self.next_char(query, depth))
+            found = high > low
+            query, depth, low, high = query[found], depth[found] + 1, low[found], high[found]
+
+
 def one_edit_pairs(index_words: np.ndarray, words: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs ``(i, j)``: ``words[i]`` and ``index_words[j]`` differ by one edit.
 
     The last ``exact[i]`` characters are matched exactly, the others with one edit.
     ``index_words`` are sorted and distinct.
     """
-    if not len(index_words) or not len(words):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    alphabet = np.unique(np.frombuffer("".join([*index_words, *words]).encode("utf-32-le"), dtype=np.uint32))
-    index = SuffixIndex(index_words, alphabet)
-    codes, lengths = encode(words, alphabet)
-    starts = np.cumsum(lengths) - lengths
-    own = set(index_words)
-    known = np.fromiter((w in own for w in words), np.int64, len(words))
-
-    query = np.arange(len(words))
-    low, high = np.zeros(len(words), np.int64), np.full(len(words), len(index_words) + 1)
-    open_states = []
-    for depth in range(int(lengths.max(initial=0)) + 1):
-        # Only words that share the matched part with another word can have a near one.
-        going = (high - low > known[query]) & (depth <= lengths[query])
-        query, low, high = query[going], low[going], high[going]
-        free = depth >= exact[query]
-        if free.any():
-            open_states += _edits(index, codes, starts, lengths, alphabet, query[free], low[free], high[free], depth)
-        more = depth < lengths[query]
-        query, low, high = query[more], low[more], high[more]
-        low, high = index.extend(low, high, codes[starts[query] + lengths[query] - 1 - depth])
-    pairs = [np.zeros((2, 0), np.int64)]
-    query, depth, low, high = np.concatenate([np.zeros((4, 0), np.int64), *map(np.stack, open_states)], axis=1)
-    while len(query):
-        done = depth == lengths[query]
-        # The delimiter before the word leads to the word's own row.
-        first, last = index.extend(low[done], high[done], np.zeros(done.sum(), np.int64))
-        pairs.append(np.stack([query[done], first])[:, last > first])
-        query, depth, low, high = query[~done], depth[~done], low[~done], high[~done]
-        low, high = index.extend(low, high, codes[starts[query] + lengths[query] - 1 - depth])
-        found = high > low
-        query, depth, low, high = query[found], depth[found] + 1, low[found], high[found]
-    i, j = np.concatenate(pairs, axis=1)
-    return np.divmod(np.unique(i * len(index_words) + j), len(index_words))
-
-
-def _edits(index, codes, starts, lengths, alphabet, query, low, high, depth) -> list[tuple]:
-    """States after one edit at ``depth`` characters from the end: deleted, inserted, replaced."""
-    here = depth < lengths[query]
-    made = [(query[here], np.full(here.sum(), depth + 1), low[here], high[here])]
-    for char in range(2, len(alphabet) + 2):
-        first, last = index.extend(low, high, np.full(len(low), char))
-        found = last > first
-        at, first, last = query[found], first[found], last[found]
-        made.append((at, np.full(len(at), depth), first, last))
-        inside = depth < lengths[at]
-        at, first, last = at[inside], first[inside], last[inside]
-        changed = codes[starts[at] + lengths[at] - 1 - depth] != char
-        made.append((at[changed], np.full(changed.sum(), depth + 1), first[changed], last[changed]))
-    return made
+    found = [np.zeros(0, np.int64)]
+    if len(index_words) and len(words):
+        lookup = Lookup(words, exact, index_words)
+        # Words with the same ending are looked up together; a part at a time bounds the memory.
+        order = np.argsort(np.array([w[::-1] for w in words], dtype=object), kind="stable")
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            for i, j in lookup.pairs(order[start : start + WORDS_AT_ONCE]):
+                found.append(i * len(index_words) + j)
+    return np.divmod(np.unique(np.concatenate(found)), max(1, len(index_words)))
 
 
 def _near_in_block(table: pa.Table) -> pa.Table:

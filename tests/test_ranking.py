@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import tile_of, with_dense_rank, with_positions, with_tiles
+from tillroll.operators.selection import with_tiles_by_selection
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +105,16 @@ def test_partitioned_dense_rank_equals_window(skewed):
     w = Window.partitionBy("grp").orderBy(F.desc("value"))
     want = skewed.withColumn("w", F.dense_rank().over(w))
     assert got.join(want.select("id", "w"), "id").where(F.col("r") != F.col("w")).count() == 0
+
+
+@pytest.mark.parametrize("rows", [0, 1, 4, 7, 5003])
+def test_selected_tiles_equal_ntile_on_tied_data(spark, rows):
+    # Half of the rows share one value, others lie far apart.
+    value = F.when(F.col("id") % 2 == 0, F.lit(3)).otherwise(F.pmod(F.xxhash64("id"), F.lit(10**12)) - 10**11)
+    df = spark.range(rows).select((F.col("id") * 7919 % 10007 - 50).alias("id"), value.alias("v"))
+    df = df.withColumn("w", (F.col("v") % 3).cast("int"))
+    got = with_tiles_by_selection(df, {"a": (F.col("v"), False), "b": (F.col("w"), True)}, "id", 5)
+    want = df.withColumn("a", F.ntile(5).over(Window.orderBy(F.desc("v"), "id"))).withColumn(
+        "b", F.ntile(5).over(Window.orderBy("w", "id"))
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

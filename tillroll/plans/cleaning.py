@@ -95,8 +95,11 @@ def successful_sales(products: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(lines: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
-    """Sales view with exact decimal amounts (floating point with ``price_type="double"``)."""
+def sales_lines(lines: DataFrame, price_type: str = PRICE_TYPE, keep: Sequence[str] = ()) -> DataFrame:
+    """Sales view with exact decimal amounts (floating point with ``price_type="double"``).
+
+    ``keep`` names further columns to carry along.
+    """
     return lines.select(
         F.col("invoice").cast("string").alias("invoice"),
         F.col("quantity").cast("int").alias("quantity"),
@@ -105,6 +108,7 @@ def sales_lines(lines: DataFrame, price_type: str = PRICE_TYPE) -> DataFrame:
         F.col("country").cast("string").alias("country"),
         is_cancelled("invoice", null_as=False).alias("is_cancelled"),
         line_amount("quantity", "price", price_type=price_type).alias("total_amount"),
+        *keep,
     )
 
 

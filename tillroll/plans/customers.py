@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_n, with_tiles
+from tillroll.operators.selection import with_tiles_by_selection
 from tillroll.plans.cleaning import customer_lines, silver_customer_table
 from tillroll.sources.csv import export_csv, read_report
 from tillroll.sources.storage import materialize, run_dir
@@ -39,6 +40,15 @@ SEGMENT_RULES: tuple[tuple[str, dict[str, tuple[int, ...]]], ...] = (
 DEFAULT_SEGMENT = "Others"
 VIP_SEGMENT = "Champions"
 
+def customer_totals(customers: DataFrame) -> DataFrame:
+    """Last invoice time ``_last``, distinct invoices and exact spend per customer."""
+    return customers.groupBy("customer_id").agg(
+        F.max("invoice_date").alias("_last"),
+        F.count_distinct("invoice").alias("frequency"),
+        F.round(F.sum(F.col("total_amount").cast("decimal(29,2)")), 2).alias("monetary"),
+    )
+
+
 def rfm_metrics_of(customers: DataFrame, as_of: date | Column | None = None) -> DataFrame:
     """Per customer: recency, frequency and monetary (exact decimal).
 
@@ -46,16 +56,22 @@ def rfm_metrics_of(customers: DataFrame, as_of: date | Column | None = None) ->
     lines: a global maximum (partial maxima per task, one row shuffled) joined
     to every customer as a one-row broadcast.
     """
-    per = customers.groupBy("customer_id").agg(
-        F.max("invoice_date").alias("_last"),
-        F.count_distinct("invoice").alias("frequency"),
-        F.round(F.sum(F.col("total_amount").cast("decimal(29,2)")), 2).alias("monetary"),
-    )
+    per = customer_totals(customers)
     if as_of is None:
         anchor = customers.agg(F.to_date(F.max("invoice_date")).alias("_anchor"))
         per = per.crossJoin(F.broadcast(anchor))
     else:
         per = per.withColumn("_anchor", F.to_date(as_of if isinstance(as_of, Column) else F.lit(as_of)))
+    return _with_recency(per)
+
+
+def recency_as_of_latest(totals: DataFrame) -> DataFrame:
+    """RFM metrics from stored ``customer_totals``, as of the latest invoice time among them."""
+    anchor = totals.agg(F.to_date(F.max("_last")).alias("_anchor"))
+    return _with_recency(totals.crossJoin(F.broadcast(anchor)))
+
+
+def _with_recency(per: DataFrame) -> DataFrame:
     return per.select(
         "customer_id",
         F.datediff("_anchor", F.to_date("_last")).cast("int").alias("recency"),
@@ -67,11 +83,21 @@ def rfm_metrics_of(customers: DataFrame, as_of: date | Column | None = None) ->
 def rfm_scores_of(metrics: DataFrame, partition_by: Sequence[str] = (), **kwargs) -> DataFrame:
     """Add f_score, m_score, r_score (5 is best) and the three-digit rfm_score.
 
-    ``metrics`` should be a stored table: the ranking evaluates it several times.
+    ``metrics`` should be a stored table, as it is read several times.  Over all customers
+    the few customers at whom a score changes are looked up, and then everyone is scored in
+    one pass; within ``partition_by`` the customers of each group are ranked.
     """
-    scored = with_tiles(metrics, [("frequency", False), ("customer_id", True)], 5, "_f", partition_by, **kwargs)
-    scored = with_tiles(scored, [("monetary", False), ("customer_id", True)], 5, "_m", partition_by, **kwargs)
-    scored = with_tiles(scored, [("recency", True), ("customer_id", True)], 5, "_r", partition_by, **kwargs)
+    orders = {"_f": ("frequency", False), "_m": ("monetary", False), "_r": ("recency", True)}
+    if partition_by:
+        scored = metrics
+        for name, order in orders.items():
+            scored = with_tiles(scored, [order, ("customer_id", True)], 5, name, partition_by, **kwargs)
+    else:
+        # Spend has two decimal places, so in cents it is a whole number.
+        whole = {name: F.col(c) * 100 if c == "monetary" else F.col(c) for name, (c, _) in orders.items()}
+        scored = with_tiles_by_selection(
+            metrics, {name: (whole[name], ascending) for name, (_, ascending) in orders.items()}, "customer_id", 5
+        )
     scored = scored.select(
         "*",
         (6 - F.col("_f")).alias("f_score"),

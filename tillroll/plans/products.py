@@ -54,14 +54,13 @@ def rank_products(totals: DataFrame, **kwargs) -> DataFrame:
     )
 
 
-def cancellation_rates(products: DataFrame) -> DataFrame:
-    """Sold and cancelled units, invoices by outcome and the cancellation rate per product.
+def cancellation_counts(products: DataFrame) -> DataFrame:
+    """Sold and cancelled units and invoices by outcome per physical product.
 
     The two distinct invoice counts are taken in two steps: first one row per
     (product, invoice) - the cancel flag depends only on the invoice - then
     plain counts per product.  This avoids the row expansion Spark uses for
-    several distinct aggregates.  The rate is rounded half-up to 4 places with
-    integer arithmetic, so it is exact.
+    several distinct aggregates.
     """
     physical = products.where(F.col("is_product_code"))
     cancelled = F.col("is_cancelled")
@@ -74,18 +73,25 @@ def cancellation_rates(products: DataFrame) -> DataFrame:
         .cast("long")
         .alias("returned"),
     )
-    per_product = per_invoice.groupBy(*PRODUCT_KEY).agg(
+    return per_invoice.groupBy(*PRODUCT_KEY).agg(
         F.sum("sold").cast("long").alias("sold_quantity"),
         F.sum("returned").cast("long").alias("cancelled_quantity"),
         F.count_if(~F.col("cancelled") & F.col("invoice").isNotNull()).alias("successful_invoices"),
         F.count_if(F.col("cancelled") & F.col("invoice").isNotNull()).alias("cancelled_invoices"),
     )
+
+
+def rates_of(counts: DataFrame) -> DataFrame:
+    """Add the related units and the cancellation rate to ``cancellation_counts``.
+
+    The rate is rounded half-up to 4 places with integer arithmetic, so it is exact.
+    """
     related = F.col("sold_quantity") + F.col("cancelled_quantity")
     basis_points = F.floor(
         (F.col("cancelled_quantity") * 20000 + related) / (related * 2)
     ).cast("long")
     basis_points = F.when(related > 0, basis_points).otherwise(F.lit(0).cast("long"))
-    return per_product.select(
+    return counts.select(
         *PRODUCT_KEY,
         "sold_quantity",
         "cancelled_quantity",
@@ -97,6 +103,11 @@ def cancellation_rates(products: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_rates(products: DataFrame) -> DataFrame:
+    """Sold and cancelled units, invoices by outcome and the cancellation rate per product."""
+    return rates_of(cancellation_counts(products))
+
+
 def cancellation_report_rows(rates: DataFrame, min_sold: int = 1, min_related: int = 20) -> DataFrame:
     """Products at or above both volume thresholds."""
     return rates.where((F.col("sold_quantity") >= min_sold) & (F.col("total_quantity_related") >= min_related))

@@ -1,4 +1,4 @@
-"""Returned products traced to the purchase before them."""
+"""Returned products traced to the purchases before them: the last one, or unit by unit."""
 
 from __future__ import annotations
 
@@ -11,6 +11,20 @@ from tillroll.sources.tables import read_named
 ITEM = ["invoice", "customer_id", "stock_code"]
 
 
+def purchases_and_returns(products: DataFrame) -> DataFrame:
+    """Units, time and amount of each product per invoice and customer, returns marked ``is_return``."""
+    cancelled = F.col("is_cancelled")
+    return (
+        products.where(F.col("is_product_code") & (cancelled | (F.col("quantity") > 0)))
+        .groupBy(*ITEM, cancelled.alias("is_return"))
+        .agg(
+            F.sum(F.abs(F.col("quantity").cast("long"))).alias("units"),
+            F.min("invoice_date").alias("at"),
+            F.sum("total_amount").alias("amount"),
+        )
+    )
+
+
 def match_returns(products: DataFrame) -> DataFrame:
     """Each return with the latest earlier purchase of the same customer and product.
 
@@ -20,15 +34,7 @@ def match_returns(products: DataFrame) -> DataFrame:
     several purchases in one minute the smallest invoice comes last.  Returns of
     unknown customers match nothing and skip the walk.
     """
-    cancelled = F.col("is_cancelled")
-    items = (
-        products.where(F.col("is_product_code") & (cancelled | (F.col("quantity") > 0)))
-        .groupBy(*ITEM, cancelled.alias("is_return"))
-        .agg(
-            F.sum(F.abs(F.col("quantity").cast("long"))).alias("units"),
-            F.min("invoice_date").alias("at"),
-        )
-    )
+    items = purchases_and_returns(products).drop("amount")
     purchase = F.struct("invoice", "at", "units")
     known = items.where(F.col("customer_id").isNotNull())
     so_far = Window.partitionBy("customer_id", "stock_code").orderBy(
@@ -57,6 +63,73 @@ def return_purchase_match(spark: SparkSession, root: str) -> DataFrame:
     return match_returns(product_lines(read_named(spark, root, "retail_lines"), keep=["customer_id"]))
 
 
+def settle_returns(products: DataFrame) -> DataFrame:
+    """Every returned unit assigned to a purchase, first in, first out.
+
+    Purchased units of a customer and product lie in a row, in the order they were bought.
+    Returns take them from the front, but never units bought later.  If all returns so far
+    asked for R units, and P were bought before, then R - P of them found nothing, unless more
+    did at an earlier return.  So running sums and a running minimum give the stretch of units
+    that each return takes, and cutting the row wherever a purchase or a return begins gives
+    the result, without comparing returns with purchases.
+    """
+    item = ["customer_id", "stock_code"]
+    known = purchases_and_returns(products).where("customer_id IS NOT NULL AND units > 0")
+    # Returns come before purchases of the same minute.
+    in_time = Window.partitionBy(*item).orderBy("at", F.desc("is_return"), "invoice")
+    so_far, earlier = (in_time.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    is_return, units = F.col("is_return"), F.col("units")
+    summed = known.withColumns(
+        {
+            "bought": F.sum(F.when(is_return, 0).otherwise(units)).over(so_far),
+            "returned": F.sum(F.when(is_return, units).otherwise(0)).over(so_far),
+        }
+    ).withColumn("spare", F.when(is_return, F.col("bought") - F.col("returned")))
+    lacking = [F.least(F.lit(0), F.coalesce(F.min("spare").over(w), F.lit(0))) for w in (earlier, so_far)]
+    placed = summed.select(
+        *ITEM,
+        "is_return",
+        "at",
+        "units",
+        "amount",
+        F.when(is_return, F.col("returned") - units + lacking[0]).otherwise(F.col("bought") - units).alias("start"),
+        F.when(is_return, F.col("returned") + lacking[1]).otherwise(F.col("bought")).alias("end"),
+    )
+    along = Window.partitionBy(*item).orderBy("start", "end", "is_return", "invoice")
+    up_to_here = along.rowsBetween(Window.unboundedPreceding, 0)
+    event = F.struct("invoice", "at", "units", "amount", "end")
+    # Returns that found nothing take no stretch of the row.
+    stretches = placed.where(F.col("end") > F.col("start"))
+    pieces = stretches.select(
+        *item,
+        F.last(F.when(is_return, event), ignorenulls=True).over(up_to_here).alias("back"),
+        F.last(F.when(~is_return, event), ignorenulls=True).over(up_to_here).alias("purchase"),
+        "start",
+        F.lead("start").over(along).alias("next"),
+    )
+    # A purchase begins where the one before it ends, so every stretch lies in one.
+    length = F.least(F.coalesce("next", "back.end"), F.col("back.end"), F.col("purchase.end")) - F.col("start")
+    settled = pieces.withColumn("taken", length).where("taken > 0 AND back IS NOT NULL").select(
+        F.col("back.invoice").alias("invoice"),
+        *item,
+        F.col("back.at").alias("return_date"),
+        F.col("purchase.invoice").alias("purchase_invoice"),
+        F.col("purchase.at").alias("purchase_date"),
+        F.col("taken").alias("units"),
+        (F.col("purchase.amount").cast("double") * F.col("taken") / F.col("purchase.units")).alias("paid_amount"),
+    )
+    short = F.col("units") - (F.col("end") - F.col("start"))
+    unmatched = placed.where(is_return & (short > 0)).select(
+        "invoice", *item, F.col("at").alias("return_date"), short.alias("units")
+    )
+    return settled.unionByName(unmatched, allowMissingColumns=True)
+
+
+def returned_units_by_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Returned units with the purchase they came from and what was paid for them."""
+    return settle_returns(product_lines(read_named(spark, root, "retail_lines"), keep=["customer_id"]))
+
+
 RETURN_PURCHASE_MATCH_SQL = """
 WITH l AS (
   SELECT invoice, customer_id, upper(trim(stock_code, ' ')) AS stock_code, quantity, invoice_date,

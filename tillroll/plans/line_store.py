@@ -80,9 +80,8 @@ def stored_lines(
 
 def file_ranges(stored: DataFrame) -> DataFrame:
     """Lines per stored file, with its first and last month, country and product code."""
-    name = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+/[^/]+)$", 1)
     month = F.trunc("invoice_date", "month")
-    return stored.groupBy(name.alias("file")).agg(
+    files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(month).alias("first_month"),
         F.max(month).alias("last_month"),
@@ -91,6 +90,8 @@ def file_ranges(stored: DataFrame) -> DataFrame:
         F.min("stock_code").alias("first_code"),
         F.max("stock_code").alias("last_code"),
     )
+    # Names are given from the folder of the month range on; file names alone may repeat.
+    return files.withColumn("file", F.substring_index("file", "/", -1 - len(RANGES)))
 
 
 def dashboard_line_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -28,26 +28,23 @@ def alike_pairs(texts: DataFrame) -> DataFrame:
     pieces = F.array_distinct(
         F.transform(F.sequence(F.lit(1), last), lambda i: F.substring("text", i, F.lit(SHARED_CHARACTERS)))
     )
-    # A text one edit away from one of eight characters has at least seven.
-    found = texts.where(F.length("text") >= CHARACTERS_PER_EDIT - 1).select("*", F.explode(pieces).alias("piece"))
-    a, b = found.alias("a"), found.alias("b")
-    longer = F.greatest(F.length("a.text"), F.length("b.text"))
-    difference = F.abs(F.length("a.text") - F.length("b.text"))
-    return (
-        a.join(
-            b,
-            (F.col("a.stock_code") == F.col("b.stock_code"))
-            & (F.col("a.piece") == F.col("b.piece"))
-            & (F.col("a.text") < F.col("b.text"))
-            & (difference * CHARACTERS_PER_EDIT <= longer),
-        )
-        .select(
-            F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.text").alias("x"), F.col("b.text").alias("y")
-        )
+    # A text one edit away from one of eight characters has at least seven.  Pieces travel
+    # without the text they come from, which may be thousands of characters long.
+    found = texts.where(F.length("text") >= CHARACTERS_PER_EDIT - 1).select(
+        "stock_code", F.explode(pieces).alias("piece"), "node", F.length("text").alias("size")
+    )
+    other = found.select("stock_code", "piece", F.col("node").alias("b"), F.col("size").alias("b_size"))
+    longer, difference = F.greatest("size", "b_size"), F.abs(F.col("size") - F.col("b_size"))
+    pairs = (
+        found.join(other, ["stock_code", "piece"])
+        .where((F.col("node") < F.col("b")) & (difference * CHARACTERS_PER_EDIT <= longer))
+        .select(F.col("node").alias("a"), "b")
         .distinct()
-        .where(F.levenshtein("x", "y") * CHARACTERS_PER_EDIT <= F.greatest(F.length("x"), F.length("y")))
-        .select("a", "b")
     )
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
+    edits = F.levenshtein("a_text", "b_text") * CHARACTERS_PER_EDIT
+    return pairs.where(edits <= F.greatest(F.length("a_text"), F.length("b_text"))).select("a", "b")
 
 
 def name_products(products: DataFrame) -> DataFrame:

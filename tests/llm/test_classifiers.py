@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tillroll.llm.language import document_records, identify, page_records, train
 from tillroll.llm.quality import good_documents, quality_scores
 from tillroll.llm.toxicity import _kinds, fit, letters, toxicity_scores
@@ -70,3 +72,11 @@ def test_toxicity_in_every_script():
         model = fit(clean + toxic, [0] * len(clean) + [1] * len(toxic))
         unseen = [parts[4] + insult, insult + parts[4]]
         assert min(model.score(t, kinds) for t in unseen) > 0.5 > max(model.score(t, kinds) for t in clean)
+
+
+def test_no_documents_or_no_named_language(make_docs):
+    docs = make_docs((1, "some text"), (2, None))
+    for known in (docs.withColumn("lang", F.lit(None).cast("string")), docs.limit(0)):
+        found = identify(document_records(docs), *train(known)).collect()
+        assert [(r.doc_id, r.language, r.probability) for r in found] == [(1, None, None), (2, None, None)]
+    assert {r.language for r in identify(document_records(docs), *train(docs)).collect()} == {"en"}

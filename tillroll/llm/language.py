@@ -51,10 +51,12 @@ def train(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list
     """Languages and their trigram log-probabilities (one column each).
 
     Fitted on at most ``per_language`` documents of each language in ``lang``,
-    leaving out those longer than ``TRAINING_CHARS``.
+    leaving out those longer than ``TRAINING_CHARS``.  Without any there are no languages.
     """
     usable = docs.where(F.col("doc_id").isNotNull() & (F.length("text") <= TRAINING_CHARS))
     named = [r.lang for r in docs.where("lang IS NOT NULL").select("lang").distinct().collect()]
+    if not named:
+        return [], np.zeros((1 << HASH_BITS, 0), dtype=np.float32)
     chosen = reduce(
         DataFrame.unionByName,
         [
@@ -84,9 +86,14 @@ def identify(records: DataFrame, languages: list[str], model: np.ndarray) -> Dat
     ``records`` has ``text``, ``declared`` (language named by the markup or NULL)
     and ``host`` (NULL if unknown) besides its own columns.  Added are ``language``,
     its ``probability`` and ``text_language``, the one that the text alone suggests.
-    A record without any evidence follows the prior of all records.
+    A record without any evidence follows the prior of all records.  When no languages are
+    known, the added columns are NULL.
     """
     count = len(languages)
+    if not count:
+        return records.drop("text").selectExpr(
+            "*", "CAST(NULL AS string) language", "CAST(NULL AS double) probability", "CAST(NULL AS string) text_language"
+        )
     shared = records.sparkSession.sparkContext.broadcast(model)
 
     def prepare():

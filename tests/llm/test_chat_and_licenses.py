@@ -16,10 +16,12 @@ def test_only_maximal_conversations_are_rendered(spark):
     turns = spark.createDataFrame(rows, TURNS)
     kept = maximal_conversations(turns)
     assert {r.conv_id: r.copies for r in kept.collect()} == {3: 2, 5: 1, 6: 1, 7: 1, 8: 1}
-    texts = {(r.conv_id, r.segment): r for r in render(turns, kept).collect()}
-    assert texts[3, 0].text == "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in long)
-    assert texts[7, 0].text.count("<|im_end|>") == 1
-    assert [texts[8, s].turns for s in range(3)] == [1000, 1000, 500]
+    texts = {r.conv_id: r for r in render(turns, kept).collect()}
+    assert texts[3].text == "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in long)
+    assert texts[7].text.count("<|im_end|>") == 1
+    assert texts[8].turns == 2500
+    assert texts[8].text == "".join(f"<|im_start|>user\n{i}<|im_end|>\n" for i in range(2500))
+    assert len(texts) == 5
     assert maximal_conversations(turns.limit(0)).count() == 0
 
 

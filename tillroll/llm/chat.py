@@ -80,13 +80,13 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(turns: DataFrame, kept: DataFrame) -> DataFrame:
-    """Training text of the kept conversations: ``(conv_id, segment, turns, text)``.
+    """Training text of the kept conversations, one row each: ``(conv_id, turns, text)``.
 
     Every turn is written as its role and text between start and end marks, in
     order of turn number.  Markers inside a text are broken up, so a text cannot
-    open a turn.  One row holds at most 1000 turn numbers, which is a whole
-    conversation unless it is longer; segments then follow each other.  A NULL role
-    is written as ``unknown``, a NULL text as empty.
+    open a turn.  Long conversations are joined in two steps, first within segments of
+    1000 turn numbers; like any text, one must fit into a row.  A NULL role is
+    written as ``unknown``, a NULL text as empty.
     """
     safe = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>")
     pieces = turns.select(
@@ -104,10 +104,12 @@ def render(turns: DataFrame, kept: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("part")).alias("parts"))
         .select(
             "conv_id",
-            "segment",
             F.size("parts").alias("turns"),
-            F.array_join("parts.piece", "").alias("text"),
+            F.struct("segment", F.array_join("parts.piece", "").alias("text")).alias("part"),
         )
+        .groupBy("conv_id")
+        .agg(F.sum("turns").cast("int").alias("turns"), F.array_sort(F.collect_list("part")).alias("parts"))
+        .select("conv_id", "turns", F.array_join("parts.text", "").alias("text"))
     )
 
 

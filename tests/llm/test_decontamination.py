@@ -39,13 +39,13 @@ def test_edited_items_are_found_up_to_the_budget(spark, make_docs):
     docs = make_docs(*rows)
     found = {(r.doc_id, r.item_id): r.distance for r in leaked_items(docs, bench).collect()}
     clean = " ".join(ITEM.lower().split())
-    wanted = {(None, 1): 0, (103, 2): 0}
+    wanted = {(None, 1): 0, (103, 2): 0, (104, 2): 0}
     for doc_id, text in rows[:60]:
         if (distance := plain_distance(clean, " ".join(text.lower().split()))) <= budget:
             wanted[doc_id, 1] = distance
     assert found == wanted
     kept = {r.doc_id for r in without_leaks(docs, bench).collect()}
-    assert kept == {r[0] for r in rows} - {k for k, _ in wanted}
+    assert kept == {r[0] for r in rows} - {k for k, _ in wanted} | {104}
     assert leaked_items(docs, bench.limit(0)).count() == 0
 
 
@@ -55,3 +55,11 @@ def test_each_row_is_judged_by_its_own_text(spark, make_docs):
     kept = without_leaks(docs, bench)
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (7, "clean too"), (8, None)}
+
+
+def test_short_items_inside_longer_texts(spark, make_docs):
+    bench = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "Paris")], "item_id long, text string")
+    docs = make_docs((1, "Quiz: what is 7  times 8? Say it."), (2, "In Paris."), (3, "paris"), (4, "comparison, parish"))
+    found = sorted((r.doc_id, r.item_id, r.distance, r.may_be_prose) for r in leaked_items(docs, bench).collect())
+    assert found == [(1, 1, 0, False), (2, 2, 0, True), (3, 2, 0, False)]
+    assert sorted(r.doc_id for r in without_leaks(docs, bench).collect()) == [2, 4]

@@ -15,12 +15,13 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tillroll.sources.tables import read_named
 
 EDIT_SHARE = 0.08
 SHORT_ITEM = 24
+PROSE_WORDS = 4
 BLOCK_CHARS = 8_000_000
 
 
@@ -69,13 +70,14 @@ class ItemSearch:
     """Searches documents for a block of items ``(item_id, text)``."""
 
     def __init__(self, items: list[tuple], edit_share: float) -> None:
-        self.items, self.short = [], {}
+        self.items = []
+        short: dict[str, list] = {}
         found: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             text = normalised(text or "")
             if len(text) < SHORT_ITEM:
                 if text:
-                    self.short.setdefault(text, []).append(item_id)
+                    short.setdefault(text, []).append(item_id)
                 continue
             edits = int(len(text) * edit_share)
             for offset, piece in pieces(text, edits):
@@ -87,11 +89,26 @@ class ItemSearch:
         if found:
             self.automaton.make_automaton()
         self.empty = not found
-
-    def leaks(self, text: str) -> list[tuple[object, int]]:
-        """``(item_id, distance)`` of every item found in the text."""
+        self.short = ahocorasick.Automaton()
+        for item, ids in short.items():
+            self.short.add_word(item, (item, ids))
+        if short:
+            self.short.make_automaton()
+
+    def short_items(self, text: str) -> dict[object, bool]:
+        """Short items that stand in the text as whole words, and whether each may be ordinary prose."""
+        found = {}
+        for end, (item, ids) in self.short.iter(text) if len(self.short) else ():
+            start = end + 1 - len(item)
+            if not (text[max(start - 1, 0) : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                prose = item != text and len(item.split()) < PROSE_WORDS
+                found.update(dict.fromkeys(ids, prose))
+        return found
+
+    def leaks(self, text: str) -> list[tuple[object, int, bool]]:
+        """``(item_id, distance, may_be_prose)`` of every item found in the text."""
         text = normalised(text)
-        leaks = [(item_id, 0) for item_id in self.short.get(text, ())]
+        leaks = [(item_id, 0, prose) for item_id, prose in self.short_items(text).items()]
         best: dict[int, int] = {}
         tried: set[tuple[int, int]] = set()
         for end, (size, places) in [] if self.empty else self.automaton.iter(text):
@@ -105,26 +122,28 @@ class ItemSearch:
                 distance, _ = best_match(masks, length, around)
                 if distance <= min(edits, best.get(k, edits)):
                     best[k] = distance
-        return leaks + [(self.items[k][0], distance) for k, distance in best.items()]
+        return leaks + [(self.items[k][0], distance, False) for k, distance in best.items()]
 
 
 def _search(items: list[Row], edit_share: float, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = ItemSearch([(r.item_id, r.text) for r in items], edit_share)
         for batch in batches:
-            rows, ids, distances = [], [], []
+            rows, ids, distances, prose = [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                for item_id, distance in search.leaks(text.as_py() or ""):
+                for item_id, distance, may_be_prose in search.leaks(text.as_py() or ""):
                     rows.append(i)
                     ids.append(item_id)
                     distances.append(distance)
+                    prose.append(may_be_prose)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(rows, pa.int64())),
                     pa.array(ids, id_type),
                     pa.array(distances, pa.int32()),
+                    pa.array(prose, pa.bool_()),
                 ],
-                names=["doc_id", "item_id", "distance"],
+                names=["doc_id", "item_id", "distance", "may_be_prose"],
             )
 
     return run
@@ -135,7 +154,8 @@ def _without(items: list[Row], edit_share: float):
         search = ItemSearch([(r.item_id, r.text) for r in items], edit_share)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            yield batch.filter(pa.array([not search.leaks(text.as_py() or "") for text in texts], pa.bool_()))
+            clean = [all(prose for *_, prose in search.leaks(text.as_py() or "")) for text in texts]
+            yield batch.filter(pa.array(clean, pa.bool_()))
 
     return run
 
@@ -150,17 +170,23 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """Benchmark items found in documents: ``(doc_id, item_id, distance)``, one row per pair.
+    """Benchmark items found in documents: ``(doc_id, item_id, distance, may_be_prose)``, one row per pair.
 
     An item counts as found when some part of the document is within
     ``edit_share`` of the item's length in single-character edits, letter case
-    and white-space runs aside.  Items under 24 characters could be ordinary
-    prose and count only when they are the whole document; empty ones never do.
+    and white-space runs aside.  Items under 24 characters are found unedited, as
+    whole words; those of fewer than four words inside a longer text are marked
+    ``may_be_prose``.  Empty items are never found.
     The benchmark is searched in blocks of bounded size, each in one pass over
     the documents, which are never shuffled.  NULL texts are empty.
     """
     schema = StructType(
-        [docs.schema["doc_id"], benchmark.schema["item_id"], StructField("distance", IntegerType())]
+        [
+            docs.schema["doc_id"],
+            benchmark.schema["item_id"],
+            StructField("distance", IntegerType()),
+            StructField("may_be_prose", BooleanType()),
+        ]
     )
     id_type = pa.string() if benchmark.schema["item_id"].dataType.typeName() == "string" else pa.int64()
     found = None
@@ -171,7 +197,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """The documents that hold no benchmark item.
+    """The documents that hold no benchmark item, those that may be ordinary prose aside.
 
     Every row is judged by its own text, so missing or repeated ids do not matter.
     """

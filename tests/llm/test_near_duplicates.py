@@ -68,3 +68,9 @@ def test_groups_with_odd_rows(make_docs):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 8, 8]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_two_texts_under_one_id_are_judged_apart(make_docs):
+    docs = make_docs((1, "a b c d e"), (2, "a b c d e"), (2, "quite another text"), (2, "quite another text"))
+    kept = sorted((r.doc_id, r.text) for r in without_near_duplicates(docs).collect())
+    assert kept == [(1, "a b c d e"), (2, "quite another text"), (2, "quite another text")]

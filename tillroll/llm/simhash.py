@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -51,10 +51,16 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(shingles)).tobytes(), "big", signed=True)
 
 
+def text_hash() -> Column:
+    """Tells rows that share an id apart by their texts."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; a NULL text counts as empty."""
-    schema = StructType([docs.schema["doc_id"], StructField("fingerprint", LongType())])
-    return docs.select("doc_id", "text").mapInArrow(
+    """``(doc_id, text_hash, fingerprint)`` of every document; a NULL text counts as empty."""
+    narrow = docs.select("doc_id", text_hash().alias("text_hash"), "text")
+    schema = StructType([*narrow.schema.fields[:2], StructField("fingerprint", LongType())])
+    return narrow.mapInArrow(
         per_text(
             lambda: lambda text: (fingerprint(text, shingle_words),), ["fingerprint"], [pa.int64()]
         ),
@@ -105,7 +111,7 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Group of every document: ``(doc_id, fingerprint, component_id)``.
+    """Group of every document: ``(doc_id, text_hash, fingerprint, component_id)``.
 
     Documents are linked when their fingerprints differ in at most
     ``max_distance`` bits; ``component_id`` is the smallest ``doc_id`` reachable
@@ -125,7 +131,9 @@ def near_duplicates(
     )
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = member.join(smallest, "root").select("fingerprint", "component_id")
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return hashed.join(groups, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component_id"
+    )
 
 
 def without_near_duplicates(
@@ -133,12 +141,15 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The documents with one of each near-duplicate group, the one with the smallest id.
 
-    Rows without an id stay.  Rows repeated under one id are the same document
-    and stay or go together.
+    Rows without an id stay.  Rows with the same id and text are one document and
+    stay or go together; different texts under one id are judged each on its own.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_text")
+    )
+    same = (docs["doc_id"] == dropped["dropped_id"]) & (text_hash() == dropped["dropped_text"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -40,4 +40,6 @@ def test_the_mix_does_not_depend_on_partitions_and_repeats_documents(make_docs):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     assert mixed.count() * 3 == sum(r.taken for r in first)
+    odd = docs.selectExpr("*", "doc_id AS copies", "1 AS copy_number", "2 AS mixed_id", "3 AS document")
+    assert mixed_documents(odd).where("copies = doc_id AND copy_number = 1 AND document = 3").count() == mixed.count()
     assert mix(document_sizes(docs.limit(0))).count() == 0

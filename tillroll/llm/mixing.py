@@ -182,16 +182,22 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as many times as the mix takes it."""
+    """The documents of the mix, each as many times as the mix takes it.
+
+    Rows that share an id are taken equally often.  Columns may have any names.
+    """
     taken = (
         mix(document_sizes(docs), **options)
         .where("taken > 0")
         .groupBy(F.col("doc_id").alias("mixed_id"))
         .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     )
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_number")
-    ).drop("copy_number")
+    whole = docs.select(F.struct(*docs.columns).alias("document"))
+    return (
+        whole.join(taken, F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("document.*")
+    )
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_shards_hold_every_text(make_docs, scratch_dir):
     texts |= {300: "", 301: None, 302: "ünïcode <|endoftext|>\n\n  spaces"}
     folder = f"{scratch_dir}/shards"
     index = write_training_order(
-        make_docs(*texts.items()), folder, path, sequence_tokens=32, shard_sequences=50
+        make_docs(*texts.items()), folder, path, sequence_tokens=32, shard_sequences=50, write_tasks=2
     ).orderBy("slot").collect()
     assert [r.slot for r in index] == list(range(len(index)))
     sequences = list(read_slots(folder, 0, len(index), 32, 50))

@@ -36,6 +36,7 @@ END_OF_TEXT = 50_256
 SEQUENCE_TOKENS = 1_024
 SHARD_SEQUENCES = 4_096
 SAMPLE_SEQUENCES = 32
+WRITE_TASKS = 50_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -201,6 +202,7 @@ def write_training_order(
     key: int = 17,
     sequence_tokens: int = SEQUENCE_TOKENS,
     shard_sequences: int = SHARD_SEQUENCES,
+    write_tasks: int = WRITE_TASKS,
 ) -> DataFrame:
     """Write the documents' tokens to shards in ``folder`` and return where each sequence is.
 
@@ -213,7 +215,8 @@ def write_training_order(
 
     The tokenised sequences are stored in ``folder`` first: their number must be
     known before slots are given out, and a lost executor then costs no second
-    tokenisation.  ``folder`` is a URI or path that all executors reach.
+    tokenisation.  At most ``write_tasks`` tasks write the shards, each a run of
+    neighbouring ones.  ``folder`` is a URI or path that all executors reach.
     """
     spark, folder = docs.sparkSession, folder.rstrip("/")
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
@@ -229,12 +232,13 @@ def write_training_order(
         starts[part] = total
         total += count
     samples = b"".join(r.data for r in sequences.select("data").limit(SAMPLE_SEQUENCES).collect())
-    shards = -(-total // shard_sequences)
+    shards = max(1, -(-total // shard_sequences))
+    per_task = -(-shards // write_tasks)
     written = (
         sequences.mapInArrow(
             _place(starts, total, key, samples), "slot long, tokens int, doc_ids array<long>, data binary"
         )
-        .repartitionById(max(1, shards), (F.col("slot") / shard_sequences).cast("int"))
+        .repartitionById(-(-shards // per_task), (F.col("slot") / (shard_sequences * per_task)).cast("int"))
         .sortWithinPartitions("slot")
         .mapInArrow(
             _write(folder, sequence_tokens, shard_sequences, samples),

@@ -108,6 +108,15 @@ version 2.1 of the License, or (at your option) any later version."""
         f"{opening}\n{third}": ["BSD-3-Clause"],
         header: ["LGPL-2.1-or-later"],
         "Students under the MIT programme need a licence.": [],
+        "License: MIT": ["MIT"],
+        "Licensed MIT.": ["MIT"],
+        "MIT License\n\nCopyright (c) 2020 A. Writer": ["MIT"],
+        "This project is MIT licensed.": ["MIT"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Boost Software License - Version 1.0 - August 17th, 2003": ["BSL-1.0"],
+        "Licensed under the zlib license.": ["Zlib"],
+        "Released under MIT.": ["MIT"],
+        "The film was released under a new title, and the driver is licensed in Boston.": [],
     }
     found = {i: [] for i in range(len(wanted))}
     for row in license_notices(make_docs(*enumerate(wanted))).collect():

@@ -1,9 +1,10 @@
 """Licence notices in documents: passages that repeat a known wording.
 
 Only the surroundings of licence words are searched, in overlapping windows wide
-enough for the longest wording, so line breaks do not matter.  A wording's place is
-where it differs least from the text, word by word.  How much better the passage
-compresses with the wording as a dictionary tells how much of it the wording explains.
+enough for the longest wording, so line breaks do not matter.  For every wording a
+block of its own length is cut where the text resembles it, and compressed with the
+wording as a raw dictionary.  Of blocks that overlap, the one that saves most bytes
+wins, provided that its exact word differences confirm it; else the next one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -35,6 +37,9 @@ NAMES = {
     "MPL-2.0": ("Mozilla Public License 2.0", "MPL 2.0", "MPLv2", "MPLv2.0"),
     "EPL-2.0": ("Eclipse Public License 2.0", "EPL 2.0"),
     "CC0-1.0": ("CC0", "CC0 1.0", "Creative Commons Zero"),
+    "BSL-1.0": ("Boost Software License", "Boost Software License 1.0"),
+    "Zlib": ("zlib License", "zlib/libpng License"),
+    "Unlicense": ("Unlicense", "Unlicense License"),
     **{
         f"CC-{short}{version}": (f"CC {short}{version}", f"Creative Commons {name}{version}")
         for version in ("", "-3.0", "-4.0")
@@ -57,13 +62,16 @@ GNU = (
 )
 LATER = ("or later", "or any later version", "or (at your option) any later version")
 PUBLISHED = "as published by the Free Software Foundation"
-#: What stands before a short name, before an SPDX identifier, and between two of them.
+#: What stands before a short name, before a name or SPDX identifier, and between two of them.
 INTROS = (
     "under", "under the", "under a", "under an", "under either the", "under either of", "under either of the",
     "under the terms of", "under the terms of the", "under the terms of either the",
     "under the terms and conditions of the",
 )
-TAGS = ("SPDX-License-Identifier:",)
+TAGS = (
+    "SPDX-License-Identifier:", "License:", "Licensed", "Licensed under", "Released under", "Released under the",
+    "Distributed under",
+)
 JOINS = tuple(
     f"{noun}{join}{article}" for noun in ("", "License ") for join in ("or", "and") for article in ("", " the", " a")
 )
@@ -115,12 +123,19 @@ WORDINGS = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Boost Software License - Version 1.0"),
+    ("MIT", "MIT License Copyright"),
+    ("MIT", "MIT License (MIT) Copyright"),
+    ("ISC", "ISC License Copyright"),
+    ("BSD-2-Clause", "BSD 2-Clause License Copyright"),
+    ("BSD-3-Clause", "BSD 3-Clause License Copyright"),
     ("all-rights-reserved", "All rights reserved."),
 )
 #: Every notice has at least one of these.
 CUES = (
     r"(?i)licen[sc]|copyright|permission|permitted|redistribut|software|warrant|rights|conditions|notice"
-    r"|\b(?:[al]?gpl|bsd|mpl|epl|cc0|cc[\s-]+by|creative\s+commons|apache)"
+    r"|released\s+under|distributed\s+under|\b(?:[al]?gpl|bsd|mpl|epl|cc0|cc[\s-]+by|creative\s+commons|apache)"
 )
 #: A word; ``version 2.0``, ``v. 2`` and ``2`` are the same one.
 WORD = re.compile(r"\b(?:(?:version\s+|v\.?\s*)?(?P<number>\d++(?:\.\d++)*+\b\+?)|\w+(?:\.\w+)*(?:(?<=\d)\+)?)")
@@ -162,17 +177,30 @@ class LicenseScan:
         tags = names | _table((i, tag) for i in spdx for tag in {i, i.removesuffix("-only")} - (spdx - {i}))
         self.joins = _table(("", join) for join in JOINS)
         self.phrases = [
-            (_table(("", intro) for intro in intros), table) for intros, table in ((INTROS, names), (TAGS, tags))
+            (_table(("", intro) for intro in intros), table)
+            for intros, table in (
+                (INTROS, names),
+                (TAGS, tags),
+                (("is", "are"), {(*words, "licensed"): name for words, name in tags.items()}),
+            )
         ]
         longest = max(len(words) for _, words, *_ in self.known)
         self.reach = longest + int(longest * MOST_DIFFERENCES)
 
-    def saved(self, passage: list[str], wording: tuple[str, ...]) -> float:
-        """Share of its compressed bytes that the passage saves with the wording as a dictionary."""
-        data, known = (" ".join(words).encode("utf-8", "replace") for words in (passage, wording))
-        alone = len(self.packer.compress(data))
+        self.packer_for = lru_cache(maxsize=2 * len(self.known))(self._packer_for)
+
+    @staticmethod
+    def _packer_for(wording: tuple[str, ...]) -> zstandard.ZstdCompressor:
+        known = " ".join(wording).encode("utf-8", "replace")
         raw = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return 1 - len(zstandard.ZstdCompressor(level=3, dict_data=raw).compress(data)) / alone
+        return zstandard.ZstdCompressor(level=3, dict_data=raw)
+
+    def saved(self, block: list[str], wording: tuple[str, ...]) -> tuple[int, float]:
+        """Bytes that the compressed block saves with the wording as a dictionary, and their share."""
+        data = " ".join(block).encode("utf-8", "replace")
+        alone = len(self.packer.compress(data))
+        saved = alone - len(self.packer_for(wording).compress(data))
+        return saved, saved / alone
 
     def short_notices(self, words: list[str]) -> Iterator[tuple]:
         """Licences named in a few words, such as ``under the MIT License or the GPL``, like ``matches``."""
@@ -185,11 +213,7 @@ class LicenseScan:
                     start, at = end, _end(self.joins, words, end)
 
     def matches(self, words: list[str]) -> Iterator[tuple]:
-        """``(matched words, start, end, licence, wording, differences)`` of the longer wordings found in a window.
-
-        At most a tenth of a wording's words may be missing or changed, and no
-        number: that would be another version.
-        """
+        """``(matched words, start, end, licence, wording, differences)`` of blocks that resemble a longer wording."""
         present = set(words)
         for name, wording, distinct, masks, backwards in self.known:
             most = int(MOST_DIFFERENCES * len(wording))
@@ -209,13 +233,17 @@ class LicenseScan:
                 used = {i for m in same for i in range(start + m.b, start + m.b + m.size)}
                 missing = [w for i, w in enumerate(wording) if i not in kept]
                 added = [f"+{words[i]}" for i in range(min(used), max(used) + 1) if i not in used]
-                other_version = any(w[0].isdigit() for w in missing)
-                if len(missing) + len(added) <= most and not other_version:
-                    differences = (*(f"-{w}" for w in missing), *added)
-                    yield len(kept), min(used), max(used) + 1, name, tuple(wording), differences
+                differences = (*(f"-{w}" for w in missing), *added)
+                yield len(kept), min(used), max(used) + 1, name, tuple(wording), differences
+
+    @staticmethod
+    def confirmed(wording: tuple[str, ...], differences: tuple[str, ...]) -> bool:
+        """At most a tenth of the words may differ, and no number of the wording: that is another version."""
+        other_version = any(d[0] == "-" and d[1].isdigit() for d in differences)
+        return len(differences) <= MOST_DIFFERENCES * len(wording) and not other_version
 
     def notices(self, text: str) -> Iterator[tuple]:
-        """Notices of a text in order; of wordings that share words the one with most words in common counts."""
+        """Notices of a text in order; of blocks that share words the confirmed one that saves most bytes counts."""
         lines, text = text.split("\n"), _plain(text)
         words, starts = _words(text)
         cues = {max(bisect_right(starts, m.start()) - 1, 0) // self.reach for m in re.finditer(CUES, text)}
@@ -224,16 +252,19 @@ class LicenseScan:
             first = window * self.reach
             for matched, start, end, *rest in self.matches(words[first : first + 2 * self.reach]):
                 found.add((matched, start + first, end + first, *rest))
+        ranked = []
+        for matched, start, end, name, wording, differences in found:
+            saved, share = self.saved(words[start:end], wording)
+            ranked.append((-saved, -matched, len(differences), start, end, name, wording, differences, share))
         taken, chosen = set(), []
-        for _, start, end, *notice in sorted(found, key=lambda f: (-f[0], len(f[5]), f[1:])):
-            if taken.isdisjoint(range(start, end)):
+        for *_, start, end, name, wording, differences, share in sorted(ranked):
+            if taken.isdisjoint(range(start, end)) and self.confirmed(wording, differences):
                 taken.update(range(start, end))
-                chosen.append((start, end, *notice))
+                chosen.append((start, end, name, share, differences))
         breaks = [m.start() for m in re.finditer("\n", text)]
-        for start, end, name, wording, differences in sorted(chosen):
+        for start, end, name, share, differences in sorted(chosen):
             top, bottom = (bisect_right(breaks, starts[i]) for i in (start, end - 1))
-            saved = self.saved(words[start:end], wording)
-            yield name, top, bottom - top + 1, saved, list(differences), "\n".join(lines[top : bottom + 1])
+            yield name, top, bottom - top + 1, share, list(differences), "\n".join(lines[top : bottom + 1])
 
 
 def license_notices(docs: DataFrame) -> DataFrame:

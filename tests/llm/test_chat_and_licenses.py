@@ -1,7 +1,7 @@
 """Snapshot removal and rendering of chats; licence notices with small differences."""
 
 from tillroll.llm.chat import chat_texts, maximal_conversations, render
-from tillroll.llm.licenses import license_notices
+from tillroll.llm.licenses import WORDINGS, LicenseScan, _plain, _words, license_notices
 
 TURNS = "conv_id long, turn int, role string, text string, segment string"
 
@@ -122,3 +122,19 @@ version 2.1 of the License, or (at your option) any later version."""
     for row in license_notices(make_docs(*enumerate(wanted))).collect():
         found[row.doc_id].append(row.license)
     assert [sorted(names) for names in found.values()] == list(wanted.values())
+
+
+def test_compression_ranks_like_trying_every_wording_everywhere():
+    scan = LicenseScan()
+    filler = "plain words without any meaning here "
+    for name, wording in WORDINGS:
+        text = f"{filler}{wording} {filler}"
+        words, _ = _words(_plain(text))
+        fits = [
+            (scan.saved(words[i : i + len(known)], tuple(known))[0], licence)
+            for licence, known, *_ in scan.known
+            for i in range(len(words) - len(known) + 1)
+            if words[i : i + len(known)] == known
+        ]
+        assert max(fits)[1] == name
+        assert [notice[0] for notice in scan.notices(text)] == [name]

@@ -1,12 +1,16 @@
 """Held-out accuracy of the learnt operators, and their results on odd rows."""
 
+import random
+
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
 from tillroll.llm.language import document_records, identify, page_records, train
 from tillroll.llm.quality import good_documents, quality_scores
-from tillroll.llm.toxicity import _kinds, fit, letters, toxicity_scores
+from tillroll.llm import toxicity
+from tillroll.llm.toxicity import ToxicityModel, _kinds, fit, letters, toxicity_scores
 from tillroll.sources.tables import read_named
 
 ODD = [(-1, None), (-2, ""), (-3, "x"), (-4, "The word " * 30_000), (-4, "The word " * 30_000)]
@@ -80,3 +84,29 @@ def test_no_documents_or_no_named_language(make_docs):
         found = identify(document_records(docs), *train(known)).collect()
         assert [(r.doc_id, r.language, r.probability) for r in found] == [(1, None, None), (2, None, None)]
     assert {r.language for r in identify(document_records(docs), *train(docs)).collect()} == {"en"}
+
+
+def test_everyday_words_that_insult_only_together():
+    kinds = _kinds()
+    rng = random.Random(5)
+    everyday = "the road was long and we had a dead phone so the loss of time made our trip slow but fun".split()
+    plain = [[w for w in rng.choices(everyday, k=25)] for _ in range(240)]
+    # Made up for this test: "dead loss" is the insult; clean texts hold both words, never side by side.
+    clean = [" ".join(words).replace("dead loss", "dead phone loss") + " dead phone, loss of" for words in plain]
+    toxic = [" ".join([*words[:9], "dead loss", *words[9:]]) for words in plain]
+    model = fit(clean[:200] + toxic[:200], [0] * 200 + [1] * 200)
+    assert sum(model.score(t, kinds) > 0.5 for t in toxic[200:]) >= 36
+    assert sum(model.score(t, kinds) > 0.5 for t in clean[200:]) <= 4
+
+
+def test_long_texts_are_judged_block_by_block(monkeypatch):
+    kinds = _kinds()
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 12))) for _ in range(400)]
+    model = ToxicityModel(np.array([rng.random() for _ in range(1 << 16)], dtype=np.float32))
+    whole = model.margins(" ".join(words), kinds)
+    for block in (1, 9, 64, 700):
+        monkeypatch.setattr(toxicity, "BLOCK", block)
+        for part, expected in zip(model.margins(" ".join(words), kinds), whole, strict=True):
+            np.testing.assert_allclose(part, expected, rtol=1e-4)
+    assert [len(part) for part in model.margins("", kinds)] == [0, 0]

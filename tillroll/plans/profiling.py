@@ -14,6 +14,7 @@ from tillroll.operators.histogram import histogram
 from tillroll.operators.ranking import top_n
 from tillroll.plans.cleaning import LINE_COLUMNS, customer_lines
 from tillroll.plans.customers import CUSTOMER_RFM_SQL, customer_value_rows
+from tillroll.sources.storage import dealt_out
 from tillroll.sources.tables import read_named
 
 
@@ -107,8 +108,10 @@ def duplicate_lines_report(spark: SparkSession, root: str) -> DataFrame:
 
     Lines are first grouped on all eight fields (NULL equal to NULL); each group
     is one distinct line, and its extra copies carry the repeated amount.
+    Equal lines are on one invoice, so lines are dealt out by invoice.
     """
-    groups = _lines(spark, root).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    lines = _lines(spark, root)
+    groups = dealt_out(lines, lines.select(*LINE_COLUMNS), "invoice").groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     extra = (F.col("copies") - 1).cast("decimal(20,0)") * line_amount("quantity", "price")
     per_month = groups.groupBy(
         F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")

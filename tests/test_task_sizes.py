@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tillroll.plans.profiling import duplicate_lines_report
+from tillroll.plans.returns import returned_units_by_purchase
 from tillroll.sources import storage
 
 
@@ -25,3 +26,7 @@ def test_parts_follow_the_size_of_the_table(spark, monkeypatch):
 
 def test_lines_are_not_grouped_while_read(spark, sf0001):
     assert "Aggregate" not in before_first_shuffle(duplicate_lines_report(spark, sf0001))
+
+
+def test_returned_units_need_one_shuffle(spark, sf0001):
+    assert plan_of(returned_units_by_purchase(spark, sf0001)).count("Exchange") == 1

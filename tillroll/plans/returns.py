@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.cleaning import product_lines
+from tillroll.sources.storage import dealt_out
 from tillroll.sources.tables import read_named
 
 ITEM = ["invoice", "customer_id", "stock_code"]
@@ -66,6 +67,8 @@ def return_purchase_match(spark: SparkSession, root: str) -> DataFrame:
 def settle_returns(products: DataFrame) -> DataFrame:
     """Every returned unit assigned to a purchase, first in, first out.
 
+    ``products`` is best dealt out by customer and product; each step then follows in place.
+
     Purchased units of a customer and product lie in a row, in the order they were bought.
     Returns take them from the front, but never units bought later.  If all returns so far
     asked for R units, and P were bought before, then R - P of them found nothing, unless more
@@ -95,39 +98,50 @@ def settle_returns(products: DataFrame) -> DataFrame:
         F.when(is_return, F.col("returned") - units + lacking[0]).otherwise(F.col("bought") - units).alias("start"),
         F.when(is_return, F.col("returned") + lacking[1]).otherwise(F.col("bought")).alias("end"),
     )
-    along = Window.partitionBy(*item).orderBy("start", "end", "is_return", "invoice")
+    # Returns that found nothing take no stretch of the row; they stand behind it.
+    stretch = F.col("end") > F.col("start")
+    along = Window.partitionBy(*item).orderBy(~stretch, "start", "end", "is_return", "invoice")
     up_to_here = along.rowsBetween(Window.unboundedPreceding, 0)
     event = F.struct("invoice", "at", "units", "amount", "end")
-    # Returns that found nothing take no stretch of the row.
-    stretches = placed.where(F.col("end") > F.col("start"))
-    pieces = stretches.select(
-        *item,
-        F.last(F.when(is_return, event), ignorenulls=True).over(up_to_here).alias("back"),
-        F.last(F.when(~is_return, event), ignorenulls=True).over(up_to_here).alias("purchase"),
-        "start",
-        F.lead("start").over(along).alias("next"),
+    pieces = placed.withColumns(
+        {
+            "back": F.last(F.when(stretch & is_return, event), ignorenulls=True).over(up_to_here),
+            "purchase": F.last(F.when(stretch & ~is_return, event), ignorenulls=True).over(up_to_here),
+            "next": F.lead(F.when(stretch, F.col("start"))).over(along),
+        }
     )
     # A purchase begins where the one before it ends, so every stretch lies in one.
     length = F.least(F.coalesce("next", "back.end"), F.col("back.end"), F.col("purchase.end")) - F.col("start")
-    settled = pieces.withColumn("taken", length).where("taken > 0 AND back IS NOT NULL").select(
+    settled = F.struct(
         F.col("back.invoice").alias("invoice"),
-        *item,
         F.col("back.at").alias("return_date"),
         F.col("purchase.invoice").alias("purchase_invoice"),
         F.col("purchase.at").alias("purchase_date"),
-        F.col("taken").alias("units"),
-        (F.col("purchase.amount").cast("double") * F.col("taken") / F.col("purchase.units")).alias("paid_amount"),
+        length.alias("units"),
+        (F.col("purchase.amount").cast("double") * length / F.col("purchase.units")).alias("paid_amount"),
+    )
+    short = units - (F.col("end") - F.col("start"))
+    unmatched = F.struct(
+        "invoice",
+        F.col("at").alias("return_date"),
+        F.lit(None).cast("string").alias("purchase_invoice"),
+        F.lit(None).cast(products.schema["invoice_date"].dataType).alias("purchase_date"),
+        short.alias("units"),
+        F.lit(None).cast("double").alias("paid_amount"),
+    )
+    found = F.array(
+        F.when(stretch & (length > 0) & F.col("back").isNotNull(), settled), F.when(is_return & (short > 0), unmatched)
     )
-    short = F.col("units") - (F.col("end") - F.col("start"))
-    unmatched = placed.where(is_return & (short > 0)).select(
-        "invoice", *item, F.col("at").alias("return_date"), short.alias("units")
+    return pieces.select(*item, F.explode(F.array_compact(found)).alias("r")).select(
+        "r.invoice", *item, "r.return_date", "r.purchase_invoice", "r.purchase_date", "r.units", "r.paid_amount"
     )
-    return settled.unionByName(unmatched, allowMissingColumns=True)
 
 
 def returned_units_by_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Returned units with the purchase they came from and what was paid for them."""
-    return settle_returns(product_lines(read_named(spark, root, "retail_lines"), keep=["customer_id"]))
+    lines = read_named(spark, root, "retail_lines")
+    products = product_lines(lines, keep=["customer_id"]).where("customer_id IS NOT NULL AND is_product_code")
+    return settle_returns(dealt_out(lines, products, "customer_id", "stock_code"))
 
 
 RETURN_PURCHASE_MATCH_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillroll.plans.products import totals_of_all_lines
 from tillroll.plans.profiling import duplicate_lines_report
 from tillroll.plans.returns import returned_units_by_purchase
 from tillroll.sources import storage
@@ -30,3 +31,7 @@ def test_lines_are_not_grouped_while_read(spark, sf0001):
 
 def test_returned_units_need_one_shuffle(spark, sf0001):
     assert plan_of(returned_units_by_purchase(spark, sf0001)).count("Exchange") == 1
+
+
+def test_invoices_of_products_are_not_grouped_while_read(spark, sf0001):
+    assert "Aggregate" not in before_first_shuffle(totals_of_all_lines(spark, sf0001))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranking import top_n, with_dense_rank
 from tillroll.plans.cleaning import product_lines, successful_sales
 from tillroll.sources.csv import export_csv, read_report
-from tillroll.sources.storage import materialize, run_dir
+from tillroll.sources.storage import dealt_out, materialize, run_dir
 from tillroll.sources.tables import read_named, read_table, write_table
 
 PRODUCT_KEY = ["stock_code", "description"]
@@ -132,8 +132,14 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return product_lines(read_named(spark, root, "retail_lines"))
 
 
+def totals_of_all_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Product totals of all lines, which are dealt out so that invoices can be counted in small parts."""
+    lines = read_named(spark, root, "retail_lines")
+    return product_totals(dealt_out(lines, successful_sales(product_lines(lines)), "invoice"))
+
+
 def _ranked_products(spark: SparkSession, root: str, out: str) -> DataFrame:
-    totals = materialize(product_totals(_lines(spark, root)), f"{out}/product_totals", replace=True)
+    totals = materialize(totals_of_all_lines(spark, root), f"{out}/product_totals", replace=True)
     return rank_products(totals)
 
 
@@ -170,7 +176,7 @@ def cancellation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def top10_products_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the highest revenue; ties by units, then code and description."""
-    totals = product_totals(_lines(spark, root))
+    totals = totals_of_all_lines(spark, root)
     order = [F.desc("total_revenue"), F.desc("total_quantity_sold"), F.asc("stock_code"), F.asc("description")]
     top = top_n(totals, order, 10)
     return top.select(
@@ -185,7 +191,7 @@ def top10_products_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def top10_products_quantity(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the most units sold; ties by revenue, then code and description."""
-    totals = product_totals(_lines(spark, root))
+    totals = totals_of_all_lines(spark, root)
     order = [F.desc("total_quantity_sold"), F.desc("total_revenue"), F.asc("stock_code"), F.asc("description")]
     top = top_n(totals, order, 10)
     return top.select(
@@ -214,7 +220,7 @@ def top10_products_returned(spark: SparkSession, root: str) -> DataFrame:
 
 def product_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Distinct products sold, total units and total revenue over the product ranking."""
-    totals = product_totals(_lines(spark, root))
+    totals = totals_of_all_lines(spark, root)
     return totals.agg(
         F.count_distinct("stock_code").alias("products"),
         F.sum("total_quantity_sold").cast("long").alias("total_units"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans.products import totals_of_all_lines
+from tillroll.plans.products import top10_products_revenue, totals_of_all_lines
 from tillroll.plans.profiling import duplicate_lines_report
 from tillroll.plans.returns import returned_units_by_purchase
 from tillroll.sources import storage
@@ -35,3 +35,7 @@ def test_returned_units_need_one_shuffle(spark, sf0001):
 
 def test_invoices_of_products_are_not_grouped_while_read(spark, sf0001):
     assert "Aggregate" not in before_first_shuffle(totals_of_all_lines(spark, sf0001))
+
+
+def test_best_sellers_are_not_grouped_while_read(spark, sf0001):
+    assert "Aggregate" not in before_first_shuffle(top10_products_revenue(spark, sf0001))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.feed import TYPED_COLUMNS, checked_rows
+from tillroll.streaming.state import state_on_disk
 from tillroll.streaming.upsert import BATCH
 
 FEED_KEY = ["file_name", "line_no"]
@@ -27,7 +28,7 @@ def _await(query) -> None:
 
 def dedup_feed(feed: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Write each distinct (file_name, line_no) of the stream ``feed`` once to ``target``."""
-    query = (
+    stream = (
         feed.dropDuplicates(FEED_KEY)
         .writeStream.format("parquet")
         .option("path", target)
@@ -35,8 +36,9 @@ def dedup_feed(feed: DataFrame, target: str, checkpoint: str) -> DataFrame:
         .outputMode("append")
         .trigger(availableNow=True)
         .queryName("feed_dedup")
-        .start()
     )
+    with state_on_disk(feed.sparkSession):
+        query = stream.start()
     _await(query)
     return feed.sparkSession.read.parquet(target)
 
@@ -63,14 +65,15 @@ def _ingest_batch(target: str, quarantine: str):
 
 def ingest_feed(feed: DataFrame, target: str, quarantine: str, checkpoint: str) -> None:
     """Load the stream ``feed`` into the line table at ``target``, each (file, line) once."""
-    query = (
+    stream = (
         feed.dropDuplicates(FEED_KEY)
         .writeStream.foreachBatch(_ingest_batch(target, quarantine))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName("feed_ingest")
-        .start()
     )
+    with state_on_disk(feed.sparkSession):
+        query = stream.start()
     _await(query)
 
 

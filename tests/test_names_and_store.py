@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import LINES_SCHEMA, ts
 from tillroll.plans import line_store
 from tillroll.plans.cleaning import product_lines, silver_sales_table
-from tillroll.plans.names import name_products
+from tillroll.plans.names import alike_pairs, name_products, similar_pairs
 from tillroll.sources.tables import read_named
 
 # Invented descriptions of five products, each with its number of lines and the expected name.
@@ -45,6 +45,16 @@ def test_product_names(spark):
     assert len(rows) == len(want)
 
 
+def test_only_texts_with_most_pieces_in_common_are_compared(spark):
+    # Made-up texts: 2 differs from 1 in every eighth character, 3 only begins like it.
+    text = "".join(chr(0x4E00 + i) for i in range(64))
+    edited = "".join("x" if i % 8 == 7 else c for i, c in enumerate(text))
+    other = text[:8] + "".join(chr(0x5E00 + i) for i in range(56))
+    texts = spark.createDataFrame([("1", text, 1), ("1", edited, 2), ("1", other, 3)], "stock_code string, text string, node long")
+    assert [tuple(r) for r in similar_pairs(texts).collect()] == [(1, 2)]
+    assert [tuple(r) for r in alike_pairs(texts).collect()] == [(1, 2)]
+
+
 def test_line_store_answers_filters_from_few_folders(spark, sf001, scratch_dir):
     lines = read_named(spark, sf001, "retail_lines")
     files = line_store.file_ranges(line_store.store_lines(lines, scratch_dir)).collect()

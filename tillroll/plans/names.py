@@ -1,9 +1,10 @@
 """One name per product, so that misspelt or missing descriptions stop splitting its totals.
 
 Descriptions of one product are alike when they differ by at most an eighth of their
-characters, whatever their case and spacing.  Alike texts of eight characters or more share
-four characters in a row, so only those pairs are compared.  Descriptions linked directly or
-through others form a group, which takes the name used on most lines.
+characters, whatever their case and spacing.  One differing character spoils at most four
+pieces of four characters, so alike texts share most of their pieces, and only such pairs are
+compared in full.  Descriptions linked directly or through others form a group, which takes
+the name used on most lines.
 """
 
 from __future__ import annotations
@@ -22,25 +23,39 @@ CHARACTERS_PER_EDIT = 8
 SHARED_CHARACTERS = 4
 
 
-def alike_pairs(texts: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between alike ``texts(stock_code, text, node)`` of the same product."""
-    last = F.length("text") - (SHARED_CHARACTERS - 1)
-    pieces = F.array_distinct(
-        F.transform(F.sequence(F.lit(1), last), lambda i: F.substring("text", i, F.lit(SHARED_CHARACTERS)))
-    )
+def similar_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of the same product that share enough pieces to be alike, every alike pair among them."""
+    # Cut from one end to the other, once per offset: a substring would count characters from the start each time.
+    every = F.lit(f"(?s).{{{SHARED_CHARACTERS}}}")
+    offsets = [F.expr(f"substring(text, {start})") for start in range(1, SHARED_CHARACTERS + 1)]
+    pieces = F.array_distinct(F.concat(*(F.regexp_extract_all(rest, every, F.lit(0)) for rest in offsets)))
     # A text one edit away from one of eight characters has at least seven.  Pieces travel
     # without the text they come from, which may be thousands of characters long.
-    found = texts.where(F.length("text") >= CHARACTERS_PER_EDIT - 1).select(
-        "stock_code", F.explode(pieces).alias("piece"), "node", F.length("text").alias("size")
+    cut = (
+        texts.where(F.length("text") >= CHARACTERS_PER_EDIT - 1)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "node")
+        .select("stock_code", "node", F.length("text").alias("size"), pieces.alias("pieces"))
+    )
+    # No text here is without pieces.  A plain explode would look for such texts before they are dealt out.
+    found = cut.select("stock_code", F.explode_outer("pieces").alias("piece"), "node", "size", F.size("pieces").alias("n"))
+    other = found.select(
+        "stock_code", "piece", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("n").alias("b_n")
     )
-    other = found.select("stock_code", "piece", F.col("node").alias("b"), F.col("size").alias("b_size"))
     longer, difference = F.greatest("size", "b_size"), F.abs(F.col("size") - F.col("b_size"))
-    pairs = (
+    spoilt = F.floor(longer / CHARACTERS_PER_EDIT) * SHARED_CHARACTERS
+    return (
         found.join(other, ["stock_code", "piece"])
         .where((F.col("node") < F.col("b")) & (difference * CHARACTERS_PER_EDIT <= longer))
-        .select(F.col("node").alias("a"), "b")
-        .distinct()
+        .groupBy(F.col("node").alias("a"), "b")
+        .agg(F.count(F.lit(1)).alias("shared"), F.first(F.greatest("n", "b_n") - spoilt).alias("needed"))
+        .where("shared >= needed")
+        .select("a", "b")
     )
+
+
+def alike_pairs(texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between alike ``texts(stock_code, text, node)`` of the same product."""
+    pairs = similar_pairs(texts)
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text")), side)
     edits = F.levenshtein("a_text", "b_text") * CHARACTERS_PER_EDIT
